@@ -1,0 +1,89 @@
+"""An idempotent, replay-safe store for data arriving in batches.
+
+Each batch is identified by an integer id. Merging batch ``k``:
+
+1. drops rows whose identity already appears in a batch before ``k`` (a left anti join
+   against the stored rows), so repeated deliveries across batches count once;
+2. writes the remaining rows to ``rows/batch_id=k``, replacing anything an earlier attempt
+   of the same batch wrote;
+3. writes one summary per registered delta function to ``<name>/batch_id=k``.
+
+Merging the same batch again rewrites the same files, so a retried or replayed batch
+(a restarted stream, a failed job) changes nothing. Readers combine the per-batch
+summaries with an associative aggregation, so the result does not depend on the order or
+the cut of the batches. Every step is a Spark job over the batch; nothing is gathered on
+the driver.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Mapping, Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from scorelab.sources.sinks import write_table
+
+BATCH = "batch_id"
+
+
+class BatchLedger:
+    """Rows deduplicated by ``identity`` across batches, with per-batch summaries."""
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        identity: Sequence[str],
+        deltas: Mapping[str, Callable[[DataFrame], DataFrame]],
+    ):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self.identity = list(identity)
+        self.deltas = dict(deltas)
+        self._schemas: dict[str, T.StructType] = {}
+
+    def _path(self, name: str, batch_id: int | None = None) -> str:
+        base = f"{self.root}/{name}"
+        return base if batch_id is None else f"{base}/{BATCH}={batch_id}"
+
+    def _exists(self, name: str) -> bool:
+        jvm = self.spark.sparkContext._jvm
+        path = jvm.org.apache.hadoop.fs.Path(self._path(name))
+        fs = path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        return fs.exists(path)
+
+    def _read(self, name: str, schema: T.StructType | None = None) -> DataFrame | None:
+        if not self._exists(name):
+            return None
+        reader = self.spark.read
+        if schema is not None:
+            reader = reader.schema(T.StructType([*schema.fields, T.StructField(BATCH, T.LongType())]))
+        return reader.parquet(self._path(name))
+
+    def merge(self, batch: DataFrame, batch_id: int) -> None:
+        """Merge one batch; safe to repeat with the same id."""
+        self._schemas["rows"] = batch.schema
+        fresh = batch.dropDuplicates(self.identity)
+        prior = self._read("rows", batch.schema)
+        if prior is not None:
+            seen = prior.where(F.col(BATCH) < batch_id).select(
+                *[F.col(c).alias(f"_seen_{c}") for c in self.identity]
+            )
+            cond = [fresh[c].eqNullSafe(seen[f"_seen_{c}"]) for c in self.identity]
+            fresh = fresh.join(seen, cond, "left_anti")
+        write_table(fresh, self._path("rows", batch_id))
+        written = self.spark.read.schema(batch.schema).parquet(self._path("rows", batch_id))
+        for name, summarise in self.deltas.items():
+            delta = summarise(written)
+            self._schemas[name] = delta.schema
+            write_table(delta, self._path(name, batch_id))
+
+    def rows(self) -> DataFrame | None:
+        """Every stored row, with the id of the batch that first brought it."""
+        return self._read("rows", self._schemas.get("rows"))
+
+    def delta(self, name: str) -> DataFrame | None:
+        """All per-batch summaries written under ``name``."""
+        return self._read(name, self._schemas.get(name))
