@@ -9,13 +9,12 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_EPOCH = F.lit("1970-01-01").cast("date")
 
 
 def utc_date(ts: Column) -> Column:
     """The UTC calendar date of a timestamp."""
     days = F.floor(F.unix_micros(ts) / F.lit(86_400_000_000)).cast("int")
-    return F.date_add(_EPOCH, days)
+    return F.date_add(F.lit("1970-01-01").cast("date"), days)
 
 
 def utc_month(ts: Column) -> Column:

@@ -13,16 +13,20 @@ from pyspark.sql import SparkSession
 
 
 def work_root(spark: SparkSession) -> str:
-    """The shared folder for intermediate tables: ``spark.checkpoint.dir`` or the
-    SparkContext checkpoint folder. Fails when neither is set."""
+    """The shared folder for intermediate tables.
+
+    Taken from ``spark.checkpoint.dir`` or the SparkContext checkpoint folder. When the
+    session names neither, a folder inside the session's warehouse (the cluster's shared
+    table storage) becomes the checkpoint folder, so ``DataFrame.checkpoint`` and the
+    written tables land in the same shared place.
+    """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
-        raise RuntimeError(
-            "no shared work folder: set spark.checkpoint.dir (or SparkContext.setCheckpointDir) "
-            "to a folder every executor can reach"
-        )
+        warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+        spark.sparkContext.setCheckpointDir(f"{warehouse}/_scorelab_work")
+        root = spark.sparkContext.getCheckpointDir()
     return root.rstrip("/")
 
 

@@ -20,13 +20,14 @@ def is_half_star(rating: Column) -> Column:
     )
 
 
-def is_valid_event(film_id: Column = F.col("film_id"), rating: Column = F.col("rating")) -> Column:
+def is_valid_event(film_id: str = "film_id", rating: str = "rating") -> Column:
     """A rating event is valid when it names a film and carries a half-star rating."""
-    return film_id.isNotNull() & is_half_star(rating)
+    return F.col(film_id).isNotNull() & is_half_star(F.col(rating))
 
 
-def invalid_reason(film_id: Column = F.col("film_id"), rating: Column = F.col("rating")) -> Column:
+def invalid_reason(film_id: str = "film_id", rating: str = "rating") -> Column:
     """Why an event is invalid, or null when it is valid."""
+    film_id, rating = F.col(film_id), F.col(rating)
     return (
         F.when(film_id.isNull(), F.lit("missing film_id"))
         .when(rating.isNull(), F.lit("missing rating"))

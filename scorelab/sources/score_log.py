@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scorelab.functions.time import utc_date
+from scorelab.sources.sinks import write_table
 
 
 def normalise_model(name: Column) -> Column:
@@ -34,4 +35,4 @@ def labelled_scores(log: DataFrame) -> DataFrame:
 
 def write_scores(clean: DataFrame, path: str) -> None:
     """Write the clean score table partitioned by scoring date; a rerun replaces it."""
-    clean.write.mode("overwrite").partitionBy("scored_date").parquet(path)
+    write_table(clean, path, partition_by=["scored_date"])
