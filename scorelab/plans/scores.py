@@ -133,3 +133,117 @@ def subject_latest_score(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("_latest.score").alias("score"),
         "times_scored",
     )
+
+
+# ---- reference SQL (DuckDB, tables as views under their names) -------------------------------
+
+# One row per score_id with the normalised model name; the shared start of every query.
+_CLEAN_SCORES = """
+WITH clean AS (
+  SELECT score_id, lower(trim(any_value(model_name))) AS model, any_value(subject_id) AS subject_id,
+         any_value(scored_at) AS scored_at, any_value(label) AS label, any_value(score) AS score
+  FROM score_log GROUP BY score_id
+),
+labelled AS (SELECT * FROM clean WHERE label IS NOT NULL AND score IS NOT NULL),
+totals AS (
+  SELECT model, count(*) FILTER (WHERE label = 1.0) AS P, count(*) FILTER (WHERE label = 0.0) AS N
+  FROM labelled GROUP BY model
+),
+points AS (
+  SELECT d.model, d.s AS threshold,
+         (SELECT count(*) FROM labelled l WHERE l.model = d.model AND l.score >= d.s AND l.label = 1.0) AS tp,
+         (SELECT count(*) FROM labelled l WHERE l.model = d.model AND l.score >= d.s AND l.label = 0.0) AS fp
+  FROM (SELECT DISTINCT model, score AS s FROM labelled) d
+)
+"""
+
+ROC_CURVE_SQL = _CLEAN_SCORES + """
+SELECT p.model, p.threshold, p.fp / nullif(t.N, 0)::DOUBLE AS fpr, p.tp / nullif(t.P, 0)::DOUBLE AS tpr
+FROM points p JOIN totals t USING (model)
+UNION ALL
+SELECT model, NULL::DOUBLE, 0.0 / nullif(N, 0), 0.0 / nullif(P, 0) FROM totals
+"""
+
+# AUC as the Mann-Whitney statistic: pairs (positive, negative) won, ties counting half.
+AUC_BY_MODEL_SQL = _CLEAN_SCORES + """
+SELECT t.model, t.P::BIGINT AS positives, t.N::BIGINT AS negatives,
+       (SELECT sum(CASE WHEN a.score > b.score THEN 1.0 WHEN a.score = b.score THEN 0.5 ELSE 0.0 END)
+        FROM labelled a JOIN labelled b ON a.model = b.model
+        WHERE a.model = t.model AND a.label = 1.0 AND b.label = 0.0) / nullif(t.P * t.N, 0)::DOUBLE AS auc
+FROM totals t
+"""
+
+F_MEASURE_BY_THRESHOLD_SQL = _CLEAN_SCORES + """
+SELECT p.model, p.threshold, p.tp::BIGINT AS tp, p.fp::BIGINT AS fp,
+       p.tp / nullif(p.tp + p.fp, 0)::DOUBLE AS precision,
+       p.tp / nullif(t.P, 0)::DOUBLE AS recall,
+       2.0 * p.tp / nullif(p.tp + p.fp + t.P, 0) AS f1
+FROM points p JOIN totals t USING (model)
+"""
+
+_F1 = F_MEASURE_BY_THRESHOLD_SQL.replace(_CLEAN_SCORES, "")
+
+BEST_THRESHOLD_SQL = _CLEAN_SCORES + f"""
+, fm AS ({_F1})
+SELECT model, max(threshold) FILTER (WHERE f1 = best) AS best_threshold, max(best) AS best_f1
+FROM (SELECT *, max(f1) OVER (PARTITION BY model) AS best FROM fm) GROUP BY model
+"""
+
+CONFUSION_AT_BEST_THRESHOLD_SQL = _CLEAN_SCORES + f"""
+, fm AS ({_F1}),
+best AS (
+  SELECT model, max(threshold) FILTER (WHERE f1 = top) AS best_threshold
+  FROM (SELECT *, max(f1) OVER (PARTITION BY model) AS top FROM fm) GROUP BY model
+)
+SELECT b.model, b.best_threshold,
+       count(*) FILTER (WHERE l.score >= b.best_threshold AND l.label = 1.0) AS tp,
+       count(*) FILTER (WHERE l.score >= b.best_threshold AND l.label = 0.0) AS fp,
+       count(*) FILTER (WHERE l.score < b.best_threshold AND l.label = 0.0) AS tn,
+       count(*) FILTER (WHERE l.score < b.best_threshold AND l.label = 1.0) AS fn
+FROM best b JOIN labelled l USING (model) GROUP BY b.model, b.best_threshold
+"""
+
+THRESHOLD_DECISIONS_SQL = _CLEAN_SCORES + """
+SELECT score_id, model, score, label,
+       CASE WHEN score IS NULL THEN NULL WHEN score >= 0.5 THEN 1.0 ELSE 0.0 END::DOUBLE AS decision
+FROM clean
+"""
+
+AUC_BY_MONTH_SQL = _CLEAN_SCORES + """
+, m AS (SELECT *, CAST(date_trunc('month', CAST(scored_at AT TIME ZONE 'UTC' AS DATE)) AS DATE) AS month FROM labelled)
+SELECT a.model, a.month,
+       count(*) FILTER (WHERE a.label = 1.0)::BIGINT AS positives,
+       count(*) FILTER (WHERE a.label = 0.0)::BIGINT AS negatives,
+       (SELECT sum(CASE WHEN x.score > y.score THEN 1.0 WHEN x.score = y.score THEN 0.5 ELSE 0.0 END)
+        FROM m x JOIN m y ON x.model = y.model AND x.month = y.month
+        WHERE x.model = a.model AND x.month = a.month AND x.label = 1.0 AND y.label = 0.0)
+       / nullif(count(*) FILTER (WHERE a.label = 1.0) * count(*) FILTER (WHERE a.label = 0.0), 0)::DOUBLE AS auc
+FROM m a GROUP BY a.model, a.month
+"""
+
+SUBJECT_LATEST_SCORE_SQL = _CLEAN_SCORES + """
+SELECT model, subject_id,
+       arg_max(score_id, (scored_at, score_id)) AS score_id,
+       max(scored_at) AS scored_at,
+       arg_max(score, (scored_at, score_id)) AS score,
+       count(*) AS times_scored
+FROM clean WHERE score IS NOT NULL GROUP BY model, subject_id
+"""
+
+SCORE_LOG_INGEST_SQL = _CLEAN_SCORES + """
+SELECT score_id, model, subject_id, scored_at, CAST(scored_at AT TIME ZONE 'UTC' AS DATE) AS scored_date,
+       label, score
+FROM clean
+"""
+
+DAILY_AUC_SQL = _CLEAN_SCORES + """
+, d AS (SELECT *, CAST(scored_at AT TIME ZONE 'UTC' AS DATE) AS scored_date FROM labelled)
+SELECT a.model, a.scored_date,
+       count(*) FILTER (WHERE a.label = 1.0)::BIGINT AS positives,
+       count(*) FILTER (WHERE a.label = 0.0)::BIGINT AS negatives,
+       (SELECT sum(CASE WHEN x.score > y.score THEN 1.0 WHEN x.score = y.score THEN 0.5 ELSE 0.0 END)
+        FROM d x JOIN d y ON x.model = y.model AND x.scored_date = y.scored_date
+        WHERE x.model = a.model AND x.scored_date = a.scored_date AND x.label = 1.0 AND y.label = 0.0)
+       / nullif(count(*) FILTER (WHERE a.label = 1.0) * count(*) FILTER (WHERE a.label = 0.0), 0)::DOUBLE AS auc
+FROM d a GROUP BY a.model, a.scored_date
+"""
