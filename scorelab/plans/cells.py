@@ -185,3 +185,64 @@ def cell_training_best_threshold(spark: SparkSession, data_dir: str) -> DataFram
     return best.join(decided.drop("best_threshold", "best_f1"), "_all", "left").select(
         "best_threshold", "best_f1", F.coalesce("test_positives", F.lit(0)).alias("test_positives")
     )
+
+
+# ---- reference SQL (DuckDB, tables as views under their names) -------------------------------
+
+# Every line split on commas, fields stripped, tagged sentinel / valid / malformed.
+_CELL_LINES = r"""
+WITH f AS (
+  SELECT file_name, line_no, line,
+         list_transform(string_split(line, ','), lambda x: trim(x, E' \t\r\n')) AS fs
+  FROM cell_sample_lines
+),
+tagged AS (
+  SELECT *,
+         CASE WHEN len(fs) >= 7 AND fs[7] = '?' THEN 'sentinel'
+              WHEN len(fs) >= 11
+                   AND list_bool_and(list_transform(fs[2:], lambda x: regexp_full_match(x, '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)')))
+              THEN 'valid' ELSE 'malformed' END AS status
+  FROM f
+),
+samples AS (
+  SELECT file_name, line_no, fs[1] AS sample_code,
+         CAST(fs[2] AS DOUBLE) AS thickness, CAST(fs[3] AS DOUBLE) AS size, CAST(fs[4] AS DOUBLE) AS shape,
+         CAST(fs[5] AS DOUBLE) AS madh, CAST(fs[6] AS DOUBLE) AS epsize, CAST(fs[7] AS DOUBLE) AS bnuc,
+         CAST(fs[8] AS DOUBLE) AS bchrom, CAST(fs[9] AS DOUBLE) AS nNuc, CAST(fs[10] AS DOUBLE) AS mit,
+         CAST(fs[11] AS DOUBLE) AS class_code,
+         CASE WHEN CAST(fs[11] AS DOUBLE) = 4.0 THEN 1.0 ELSE 0.0 END::DOUBLE AS clas
+  FROM tagged WHERE status = 'valid'
+)
+"""
+
+CELL_SAMPLE_INGEST_SQL = _CELL_LINES + "SELECT * FROM samples"
+
+CELL_FILE_QUALITY_SQL = _CELL_LINES + """
+SELECT file_name, count(*) AS lines, count(*) FILTER (WHERE status = 'sentinel') AS sentinel,
+       count(*) FILTER (WHERE status = 'malformed') AS malformed, count(*) FILTER (WHERE status = 'valid') AS valid
+FROM tagged GROUP BY file_name
+"""
+
+CELL_FEATURE_VECTORS_SQL = _CELL_LINES + """
+SELECT file_name, line_no, clas, [thickness, size, shape, madh, epsize, bnuc, bchrom, nNuc, mit] AS features
+FROM samples
+"""
+
+CELL_LABEL_INDEX_SQL = _CELL_LINES + """
+SELECT clas, count(*) AS rows,
+       (row_number() OVER (ORDER BY count(*) DESC, CAST(clas AS VARCHAR)) - 1)::DOUBLE AS label
+FROM samples GROUP BY clas
+"""
+
+CELL_COLUMN_SUMMARY_SQL = _CELL_LINES + """
+SELECT name AS "column", count(v) AS n, avg(v) AS mean, stddev_samp(v) AS stddev, min(v) AS min, max(v) AS max
+FROM (UNPIVOT samples ON thickness, size, shape, madh, epsize, bnuc, bchrom, nNuc, mit, clas INTO NAME name VALUE v)
+GROUP BY name
+"""
+
+CELL_CLASS_PROFILE_SQL = _CELL_LINES + """
+SELECT clas, count(*) AS samples, avg(thickness) AS thickness, avg(size) AS size, avg(shape) AS shape,
+       avg(madh) AS madh, avg(epsize) AS epsize, avg(bnuc) AS bnuc, avg(bchrom) AS bchrom,
+       avg(nNuc) AS nNuc, avg(mit) AS mit
+FROM samples GROUP BY clas
+"""

@@ -163,3 +163,80 @@ def credit_forest_nodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every split and leaf of the fitted forest, one row per node."""
     model = _run(spark, data_dir).model
     return classify.forest_nodes(spark, model, fresh_dir(spark, "credit_forest"))
+
+
+# ---- reference SQL (DuckDB, tables as views under their names) -------------------------------
+
+# Every line split on commas and stripped; valid lines bound to the 21 fields, with the
+# 14 one-based codes made zero-based.
+_CREDIT_LINES = r"""
+WITH f AS (
+  SELECT file_name, line_no, line,
+         list_transform(string_split(line, ','), lambda x: trim(x, E' \t\r\n')) AS fs
+  FROM credit_application_lines
+),
+tagged AS (
+  SELECT *,
+         CASE WHEN len(fs) >= 21
+                   AND list_bool_and(list_transform(fs, lambda x: regexp_full_match(x, '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)')))
+              THEN 'valid' ELSE 'malformed' END AS status
+  FROM f
+),
+apps AS (
+  SELECT file_name, line_no,
+         CAST(fs[1] AS DOUBLE) AS creditability, CAST(fs[2] AS DOUBLE) - 1 AS balance,
+         CAST(fs[3] AS DOUBLE) AS duration, CAST(fs[4] AS DOUBLE) AS history, CAST(fs[5] AS DOUBLE) AS purpose,
+         CAST(fs[6] AS DOUBLE) AS amount, CAST(fs[7] AS DOUBLE) - 1 AS savings,
+         CAST(fs[8] AS DOUBLE) - 1 AS employment, CAST(fs[9] AS DOUBLE) AS instPercent,
+         CAST(fs[10] AS DOUBLE) - 1 AS sexMarried, CAST(fs[11] AS DOUBLE) - 1 AS guarantors,
+         CAST(fs[12] AS DOUBLE) - 1 AS residenceDuration, CAST(fs[13] AS DOUBLE) - 1 AS assets,
+         CAST(fs[14] AS DOUBLE) AS age, CAST(fs[15] AS DOUBLE) - 1 AS concCredit,
+         CAST(fs[16] AS DOUBLE) - 1 AS apartment, CAST(fs[17] AS DOUBLE) - 1 AS credits,
+         CAST(fs[18] AS DOUBLE) - 1 AS occupation, CAST(fs[19] AS DOUBLE) - 1 AS dependents,
+         CAST(fs[20] AS DOUBLE) - 1 AS hasPhone, CAST(fs[21] AS DOUBLE) - 1 AS "foreign"
+  FROM tagged WHERE status = 'valid'
+)
+"""
+
+CREDIT_APPLICATION_INGEST_SQL = _CREDIT_LINES + "SELECT * FROM apps"
+
+CREDIT_FILE_QUALITY_SQL = _CREDIT_LINES + """
+SELECT file_name, count(*) AS lines, count(*) FILTER (WHERE status = 'malformed') AS malformed,
+       count(*) FILTER (WHERE status = 'valid') AS valid,
+       count(*) FILTER (WHERE status = 'valid' AND EXISTS (
+           SELECT 1 FROM tagged e WHERE e.file_name = t.file_name AND e.line = t.line AND e.line_no < t.line_no
+       )) AS repeated
+FROM tagged t GROUP BY file_name
+"""
+
+CREDIT_FEATURE_VECTORS_SQL = _CREDIT_LINES + """
+SELECT file_name, line_no, creditability,
+       [balance, duration, history, purpose, amount, savings, employment, instPercent, sexMarried, guarantors,
+        residenceDuration, assets, age, concCredit, apartment, credits, occupation, dependents, hasPhone,
+        "foreign"] AS features
+FROM apps
+"""
+
+CREDIT_LABEL_INDEX_SQL = _CREDIT_LINES + """
+SELECT creditability, count(*) AS rows,
+       (row_number() OVER (ORDER BY count(*) DESC, CAST(creditability AS VARCHAR)) - 1)::DOUBLE AS label
+FROM apps GROUP BY creditability
+"""
+
+CREDIT_KEYED_SPLIT_SQL = _CREDIT_LINES + """
+SELECT file_name, line_no, b::INTEGER AS bucket, CASE WHEN b < 7000 THEN 'train' ELSE 'test' END AS side
+FROM (SELECT file_name, line_no,
+             CAST(('0x' || substr(md5('5043:' || file_name || ':' || CAST(line_no AS VARCHAR)), 1, 8)) AS UBIGINT) % 10000 AS b
+      FROM apps)
+"""
+
+CREDIT_CLASS_PROFILE_SQL = _CREDIT_LINES + """
+SELECT creditability, avg(balance) AS avgbalance, avg(amount) AS avgamt, avg(duration) AS avgdur
+FROM apps GROUP BY creditability
+"""
+
+CREDIT_COLUMN_SUMMARY_SQL = _CREDIT_LINES + """
+SELECT name AS "column", count(v) AS n, avg(v) AS mean, stddev_samp(v) AS stddev, min(v) AS min, max(v) AS max
+FROM (UNPIVOT apps ON COLUMNS(* EXCLUDE (file_name, line_no)) INTO NAME name VALUE v)
+GROUP BY name
+"""
