@@ -170,3 +170,138 @@ def duplicate_title_report(spark: SparkSession, data_dir: str) -> DataFrame:
         )
         .where(F.col("films") >= 2)
     )
+
+
+# ---- reference SQL (DuckDB, tables as views under their names) -------------------------------
+
+_DISTINCT_FILMS = """
+WITH films AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY film_id) AS _k FROM film_catalog) WHERE _k = 1)
+"""
+
+# Genre tokens: trailing separators removed, then a literal split on '|'.
+GENRE_TOKENS_SQL = _DISTINCT_FILMS + r"""
+SELECT film_id, genres,
+       string_split(regexp_replace(genres, '\|+$', ''), '|')[1] AS primary_genre,
+       CASE WHEN genres IS NULL THEN NULL
+            ELSE coalesce(string_split(regexp_replace(genres, '\|+$', ''), '|')[2], 'None') END AS secondary_genre
+FROM films
+"""
+
+# The catalog's string and numeric rules, applied to every record (repeats kept).
+_CLEAN_RECORDS = """
+clean AS (
+  SELECT film_id,
+         nullif(nullif(ltrim(color, ' '), ''), 'false') AS color,
+         nullif(nullif(ltrim(director_name, ' '), ''), 'false') AS director_name,
+         coalesce(num_critic_for_reviews, 0) AS num_critic_for_reviews,
+         coalesce(duration, 0) AS duration,
+         coalesce(director_facebook_likes, 0) AS director_facebook_likes,
+         coalesce(actor_3_facebook_likes, 0) AS actor_3_facebook_likes,
+         nullif(nullif(ltrim(actor_2_name, ' '), ''), 'false') AS actor_2_name,
+         coalesce(actor_1_facebook_likes, 0) AS actor_1_facebook_likes,
+         coalesce(gross, 0) AS gross,
+         nullif(nullif(ltrim(genres, ' '), ''), 'false') AS genres,
+         nullif(nullif(ltrim(actor_1_name, ' '), ''), 'false') AS actor_1_name,
+         nullif(nullif(ltrim(movie_title, ' '), ''), 'false') AS movie_title,
+         coalesce(num_voted_users, 0) AS num_voted_users,
+         coalesce(cast_total_facebook_likes, 0) AS cast_total_facebook_likes,
+         nullif(nullif(ltrim(actor_3_name, ' '), ''), 'false') AS actor_3_name,
+         coalesce(facenumber_in_poster, 0) AS facenumber_in_poster,
+         nullif(nullif(ltrim(plot_keywords, ' '), ''), 'false') AS plot_keywords,
+         nullif(nullif(ltrim(movie_imdb_link, ' '), ''), 'false') AS movie_imdb_link,
+         coalesce(num_user_for_reviews, 0) AS num_user_for_reviews,
+         nullif(nullif(ltrim(language, ' '), ''), 'false') AS language,
+         nullif(nullif(ltrim(country, ' '), ''), 'false') AS country,
+         nullif(nullif(ltrim(content_rating, ' '), ''), 'false') AS content_rating,
+         coalesce(budget, 0) AS budget,
+         coalesce(title_year, 0) AS title_year,
+         coalesce(actor_2_facebook_likes, 0) AS actor_2_facebook_likes,
+         CASE WHEN imdb_score IS NULL OR isnan(imdb_score) THEN 0.0 ELSE imdb_score END AS imdb_score,
+         CASE WHEN aspect_ratio IS NULL OR isnan(aspect_ratio) THEN 0.0 ELSE aspect_ratio END AS aspect_ratio,
+         coalesce(movie_facebook_likes, 0) AS movie_facebook_likes
+  FROM src
+)
+"""
+
+CATALOG_INGEST_SQL = _DISTINCT_FILMS + ", src AS (SELECT * FROM films), " + _CLEAN_RECORDS + r"""
+SELECT *,
+       string_split(regexp_replace(genres, '\|+$', ''), '|')[1] AS primary_genre,
+       CASE WHEN genres IS NULL THEN NULL
+            ELSE coalesce(string_split(regexp_replace(genres, '\|+$', ''), '|')[2], 'None') END AS secondary_genre
+FROM clean
+"""
+
+_STAGES = [
+    "color", "director_facebook_likes", "actor_3_facebook_likes", "actor_2_name",
+    "actor_1_facebook_likes", "director_name", "genres", "actor_1_name", "movie_title",
+    "plot_keywords", "title_year",
+]
+
+
+def _vocab_union() -> str:
+    parts = []
+    for k, c in enumerate(_STAGES):
+        alive = " AND ".join(f"{s} IS NOT NULL" for s in _STAGES[: k + 1])
+        parts.append(f"SELECT '{c}' AS \"column\", CAST({c} AS VARCHAR) AS value FROM clean WHERE {alive}")
+    return "\nUNION ALL\n".join(parts)
+
+
+COLUMN_VOCABULARIES_SQL = "WITH src AS (SELECT * FROM film_catalog), " + _CLEAN_RECORDS + f"""
+SELECT "column", value, count(*) AS count,
+       (row_number() OVER (PARTITION BY "column" ORDER BY count(*) DESC, value) - 1)::DOUBLE AS idx
+FROM ({_vocab_union()}) GROUP BY "column", value
+"""
+
+_SURVIVORS = " AND ".join(f"{s} IS NOT NULL" for s in _STAGES)
+_TITLE_ALIVE = " AND ".join(f"{s} IS NOT NULL" for s in _STAGES[: _STAGES.index("movie_title") + 1])
+
+_TITLED = "WITH src AS (SELECT * FROM film_catalog), " + _CLEAN_RECORDS + f""",
+title_vocab AS (
+  SELECT movie_title, (row_number() OVER (ORDER BY count(*) DESC, movie_title) - 1)::DOUBLE AS title_idx
+  FROM clean WHERE {_TITLE_ALIVE} GROUP BY movie_title
+),
+titled AS (SELECT c.*, v.title_idx FROM clean c JOIN title_vocab v USING (movie_title) WHERE {_SURVIVORS}),
+reindex AS (
+  SELECT title_idx, count(*) AS rows,
+         (row_number() OVER (ORDER BY count(*) DESC, CAST(title_idx AS VARCHAR)) - 1)::DOUBLE AS label
+  FROM titled GROUP BY title_idx
+)
+"""
+
+TITLE_REINDEX_SQL = _TITLED + "SELECT title_idx, rows, label FROM reindex"
+
+FEATURE_VECTORS_SQL = _TITLED + """
+SELECT t.film_id, r.label, CAST(t.imdb_score AS DOUBLE) AS imdb_score, CAST(t.gross AS DOUBLE) AS gross,
+       CAST(t.title_year AS DOUBLE) AS title_year
+FROM titled t JOIN reindex r USING (title_idx)
+"""
+
+_NUMERIC = [
+    "num_critic_for_reviews", "duration", "director_facebook_likes", "actor_3_facebook_likes",
+    "actor_1_facebook_likes", "gross", "num_voted_users", "cast_total_facebook_likes",
+    "facenumber_in_poster", "num_user_for_reviews", "budget", "title_year",
+    "actor_2_facebook_likes", "imdb_score", "aspect_ratio", "movie_facebook_likes",
+]
+
+COLUMN_SUMMARY_SQL = _DISTINCT_FILMS + "\n" + "\nUNION ALL\n".join(
+    f"SELECT '{c}' AS \"column\", count({c}) AS n, avg({c}::DOUBLE) AS mean, stddev_samp({c}::DOUBLE) AS stddev, "
+    f"min({c})::DOUBLE AS min, max({c})::DOUBLE AS max FROM films"
+    for c in _NUMERIC
+)
+
+YEAR_PROFILE_SQL = _DISTINCT_FILMS + """
+SELECT title_year, count(*) AS films, avg(imdb_score) AS avg_score, avg(gross) AS avg_gross, avg(budget) AS avg_budget
+FROM films WHERE title_year IS NOT NULL GROUP BY title_year
+"""
+
+DUPLICATE_TITLES_SQL = _DISTINCT_FILMS + """
+SELECT trim(movie_title, ' ' || chr(9) || chr(160)) AS title, count(*) AS films,
+       min(title_year) AS first_year, max(title_year) AS last_year
+FROM films GROUP BY 1 HAVING count(*) >= 2
+"""
+
+TOP_FILMS_BY_SCORE_SQL = _DISTINCT_FILMS + """
+SELECT CAST(row_number() OVER (ORDER BY imdb_score DESC, movie_title, film_id) AS INTEGER) AS rank,
+       film_id, movie_title, imdb_score
+FROM films ORDER BY imdb_score DESC, movie_title, film_id LIMIT 20
+"""

@@ -29,7 +29,7 @@ def _canon(v):
     if isinstance(v, float):
         if math.isnan(v):
             return (2, "nan")
-        return (1, round(v, 6) + 0.0)
+        return (1, float(f"{round(v, 9):.10g}") + 0.0)
     if isinstance(v, int):
         return (1, float(v))
     if isinstance(v, dt.datetime):
@@ -49,7 +49,7 @@ def canonical(rows) -> list[tuple]:
 
 def assert_matches_sql(df, sql: str, data_dir: str) -> None:
     """The Spark DataFrame and the SQL return the same columns and the same multiset of
-    rows (doubles compared to 6 decimal places, timestamps in UTC)."""
+    rows (doubles compared to 9 decimal places and 10 significant digits, timestamps in UTC)."""
     cols, expected = duckdb_rows(sql, data_dir)
     assert [c.lower() for c in df.columns] == [c.lower() for c in cols], (df.columns, cols)
     got = canonical([tuple(r) for r in df.collect()])
