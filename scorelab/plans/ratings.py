@@ -143,3 +143,78 @@ def ratings_keyed_split(spark: SparkSession, data_dir: str) -> DataFrame:
     return current_pairs_split(_raw(spark, data_dir)).select(
         "viewer_id", "film_id", "rating", "bucket", "side"
     )
+
+
+# ---- reference SQL (DuckDB, tables as views under their names) -------------------------------
+
+# Distinct valid events: a film, and a half-star rating from 0.5 to 5.0.
+_VALID_EVENTS = """
+WITH valid AS (
+  SELECT DISTINCT viewer_id, film_id, rating, rated_at, ingested_at, device FROM film_ratings
+  WHERE film_id IS NOT NULL AND rating IS NOT NULL AND rating * 2 = round(rating * 2)
+        AND rating >= 0.5 AND rating <= 5.0
+),
+events AS (
+  SELECT viewer_id, film_id, rating, rated_at, ingested_at, lower(trim(device)) AS device,
+         CAST(rated_at AT TIME ZONE 'UTC' AS DATE) AS rated_date
+  FROM valid
+),
+current AS (
+  SELECT viewer_id, film_id,
+         arg_max(rating, (rated_at, ingested_at, rating)) AS rating,
+         max(rated_at) AS rated_at,
+         arg_max(ingested_at, (rated_at, ingested_at, rating)) AS ingested_at,
+         count(*) AS n_events
+  FROM valid GROUP BY viewer_id, film_id
+)
+"""
+
+RATINGS_INGEST_SQL = _VALID_EVENTS + "SELECT * FROM events"
+
+RATINGS_UPSERT_SQL = _VALID_EVENTS + "SELECT * FROM current"
+
+HOURLY_COUNTS_SQL = _VALID_EVENTS + """
+SELECT film_id, to_timestamp(floor(epoch(rated_at) / 3600) * 3600) AS hour_start,
+       count(*) AS events, sum(rating) AS rating_sum
+FROM valid GROUP BY 1, 2
+"""
+
+LATE_ARRIVALS_SQL = _VALID_EVENTS + """
+SELECT CAST(ingested_at AT TIME ZONE 'UTC' AS DATE) AS ingest_date, count(*) AS events,
+       count(*) FILTER (WHERE epoch_us(ingested_at) - epoch_us(rated_at) > 86400000000) AS late,
+       max(epoch_us(ingested_at) - epoch_us(rated_at)) / 3600000000.0 AS max_delay_hours
+FROM events GROUP BY 1
+"""
+
+DAILY_BY_DEVICE_SQL = _VALID_EVENTS + """
+SELECT rated_date, device, count(*) AS events, count(DISTINCT viewer_id) AS viewers, avg(rating) AS mean_rating
+FROM events GROUP BY rated_date, device
+"""
+
+FILM_SUMMARY_SQL = _VALID_EVENTS + """
+SELECT film_id, count(*) AS events, count(DISTINCT viewer_id) AS viewers, avg(rating) AS mean_rating,
+       min(rated_at) AS first_rated, max(rated_at) AS last_rated
+FROM events GROUP BY film_id
+"""
+
+VIEWER_SUMMARY_SQL = _VALID_EVENTS + """
+SELECT viewer_id, count(*) AS events, count(DISTINCT film_id) AS films, avg(rating) AS mean_rating,
+       count(DISTINCT device) AS devices, min(rated_at) AS first_rated, max(rated_at) AS last_rated
+FROM events GROUP BY viewer_id
+"""
+
+GENRE_SUMMARY_SQL = _VALID_EVENTS + r""",
+genres AS (
+  SELECT film_id, string_split(regexp_replace(any_value(genres), '\|+$', ''), '|')[1] AS primary_genre
+  FROM film_catalog GROUP BY film_id
+)
+SELECT g.primary_genre, count(*) AS pairs, count(DISTINCT c.film_id) AS films,
+       count(DISTINCT c.viewer_id) AS viewers, avg(c.rating) AS mean_rating
+FROM current c JOIN genres g USING (film_id) GROUP BY g.primary_genre
+"""
+
+KEYED_SPLIT_SQL = _VALID_EVENTS + """
+SELECT viewer_id, film_id, rating, b::INTEGER AS bucket, CASE WHEN b < 7000 THEN 'train' ELSE 'test' END AS side
+FROM (SELECT *, CAST(('0x' || substr(md5('5043:' || CAST(viewer_id AS VARCHAR) || ':' || CAST(film_id AS VARCHAR)), 1, 8))
+                     AS UBIGINT) % 10000 AS b FROM current)
+"""
