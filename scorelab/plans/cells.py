@@ -53,6 +53,11 @@ def cell_sample_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return samples
 
 
+def cell_sample_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Malformed cell-sample lines with file, line number, raw text and the reason."""
+    return dl.quarantine(dl.classify_cell_lines(_lines(spark, data_dir)))
+
+
 def cell_file_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per delivered file: lines, sentinel rows, malformed and valid lines."""
     return dl.file_quality(dl.classify_cell_lines(_lines(spark, data_dir)))

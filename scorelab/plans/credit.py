@@ -60,6 +60,11 @@ def credit_application_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return apps
 
 
+def credit_application_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Malformed credit-application lines with file, line number, raw text and the reason."""
+    return dl.quarantine(dl.classify_credit_lines(_lines(spark, data_dir)))
+
+
 def credit_file_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per delivered file: lines, malformed, valid, and valid lines repeating earlier text."""
     q = dl.file_quality(dl.classify_credit_lines(_lines(spark, data_dir)), repeated=True)

@@ -50,6 +50,11 @@ def film_ratings_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return ratings
 
 
+def film_ratings_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Invalid rating events with all their columns and the reason they were rejected."""
+    return quarantined_events(_raw(spark, data_dir))
+
+
 def film_ratings_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current rating of every (viewer, film) pair, merged into a stored table."""
     store = RatingStore(spark, fresh_dir(spark, "rating_store"))

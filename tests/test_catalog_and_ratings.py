@@ -88,3 +88,13 @@ def test_rating_store_is_idempotent_and_order_free(spark):
     assert got == whole
     hourly = {(r.film_id, r.hour_start.hour): (r.events, r.rating_sum) for r in store.hourly_counts().collect()}
     assert sum(v[0] for v in hourly.values()) == 5
+
+
+def test_rating_quarantine_partitions_the_log(spark, sf01):
+    from scorelab.plans import ratings
+    from scorelab.session import read_table
+
+    raw = read_table(spark, sf01, "film_ratings")
+    bad = ratings.film_ratings_quarantine(spark, sf01)
+    assert bad.where("reason IS NULL").count() == 0
+    assert raw.where(~(F.col("film_id").isNotNull() & is_half_star(F.col("rating")))).count() == bad.count()

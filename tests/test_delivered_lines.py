@@ -62,3 +62,19 @@ def test_credit_repeated_lines(spark):
     b = ",".join(["2"] * 21)
     q = dl.file_quality(dl.classify_credit_lines(_lines(spark, [a, b, a, a, "x"])), repeated=True).first()
     assert (q.lines, q.malformed, q.valid, q.repeated) == (5, 1, 4, 2)
+
+
+def test_every_line_is_accounted_for(spark, sf01):
+    from scorelab.plans import cells, credit
+    from scorelab.session import read_table
+
+    for plan, table, has_sentinel in [
+        (cells, "cell_sample_lines", True),
+        (credit, "credit_application_lines", False),
+    ]:
+        lines = read_table(spark, sf01, table)
+        quarantine = (plan.cell_sample_quarantine if has_sentinel else plan.credit_application_quarantine)(spark, sf01)
+        assert quarantine.where("reason IS NULL").count() == 0
+        parsed = (dl.cell_samples(lines) if has_sentinel else dl.credit_applications(lines)).count()
+        sentinel = dl.classify_cell_lines(lines).where("status = 'sentinel'").count() if has_sentinel else 0
+        assert parsed + sentinel + quarantine.count() == lines.count()
