@@ -24,6 +24,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from scorelab.session import work_root
+
 
 def assemble(df: DataFrame, cols: Sequence[str], out: str = "features") -> DataFrame:
     """Pack numeric columns, in order, into one ML vector; a null value fails the job."""
@@ -35,6 +37,14 @@ def feature_array(cols: Sequence[str]) -> F.Column:
     return F.array(*[F.col(c).cast("double") for c in cols])
 
 
+def materialise(df: DataFrame) -> DataFrame:
+    """Write ``df`` once to the shared checkpoint folder and continue from the written
+    copy: later jobs (fits, scoring, curve sampling) read it instead of recomputing its
+    lineage, and a lost executor costs a re-read rather than a recomputation."""
+    work_root(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 @contextmanager
 def persisted(df: DataFrame):
     """Keep ``df`` cached (memory, spilling to disk) while the block runs."""

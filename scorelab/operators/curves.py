@@ -86,7 +86,11 @@ def area_under_roc(counts: DataFrame, group_cols: Sequence[str]) -> DataFrame:
     With ``fp`` the negatives at or above a score, each score contributes
     ``p * (N - fp + n / 2)`` pairs won; the sum over scores divided by ``P * N``.
     """
-    tc = threshold_counts(counts, group_cols)
+    return auc_from_threshold_counts(threshold_counts(counts, group_cols), group_cols)
+
+
+def auc_from_threshold_counts(tc: DataFrame, group_cols: Sequence[str]) -> DataFrame:
+    """``area_under_roc`` from the output of ``threshold_counts``."""
     won = F.col("p") * (F.col("neg_total") - F.col("fp") + F.col("n") / 2.0)
     return tc.groupBy(*group_cols).agg(
         F.first("pos_total").alias("positives"),
@@ -97,7 +101,11 @@ def area_under_roc(counts: DataFrame, group_cols: Sequence[str]) -> DataFrame:
 
 def f_measure_by_threshold(counts: DataFrame, group_cols: Sequence[str]) -> DataFrame:
     """Precision, recall and F1 at every distinct score used as the threshold."""
-    tc = threshold_counts(counts, group_cols)
+    return f_measure_from_threshold_counts(threshold_counts(counts, group_cols), group_cols)
+
+
+def f_measure_from_threshold_counts(tc: DataFrame, group_cols: Sequence[str]) -> DataFrame:
+    """``f_measure_by_threshold`` from the output of ``threshold_counts``."""
     tp = F.col("tp").cast("double")
     return tc.select(
         *group_cols,

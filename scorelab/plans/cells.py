@@ -110,10 +110,10 @@ class CancerRun:
 def fit_cancer_model(samples: DataFrame) -> CancerRun:
     """Index the label over all rows, split by key, fit on the training side, score all."""
     labelled = apply_index(samples, vocabulary(samples, "clas"), "clas", "label")
-    rows = keyed_split(
+    rows = classify.materialise(keyed_split(
         classify.assemble(labelled, schemas.CELL_MEASURES), KEY, seed=schemas.SPLIT_SEED,
         train_share=schemas.TRAIN_SHARE,
-    )
+    ))
     model = classify.logreg_fit(rows.where(F.col("side") == "train"))
     scored = classify.logreg_score(model, rows)
     return CancerRun(model, rows, scored)
@@ -134,10 +134,15 @@ def training_f_measure(run: CancerRun) -> DataFrame:
 
 
 def cancer_risk_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row: training and test sizes, training and held-out AUC, best F1 threshold."""
+    """One row: training and test sizes, training and held-out AUC, best F1 threshold.
+
+    Both sides' curves come from one pass of running totals grouped by side; the AUCs and
+    the training F1 curve are read off the same threshold counts.
+    """
     run = _run(spark, data_dir)
     counts = curves.score_counts(_all(run.scored), ["_all", "side"], "label", "probability")
-    auc = curves.area_under_roc(counts, ["_all", "side"])
+    tc = curves.threshold_counts(counts, ["_all", "side"])
+    auc = curves.auc_from_threshold_counts(tc, ["_all", "side"])
     sizes = run.scored.groupBy(F.lit(0).alias("_all")).agg(
         F.count(F.when(F.col("side") == "train", 1)).alias("train_rows"),
         F.count(F.when(F.col("side") == "test", 1)).alias("test_rows"),
@@ -146,7 +151,8 @@ def cancer_risk_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
         F.max(F.when(F.col("side") == "train", F.col("auc"))).alias("train_auc"),
         F.max(F.when(F.col("side") == "test", F.col("auc"))).alias("test_auc"),
     )
-    best = curves.best_threshold(training_f_measure(run), ["_all"])
+    train_f1 = curves.f_measure_from_threshold_counts(tc.where(F.col("side") == "train"), ["_all"])
+    best = curves.best_threshold(train_f1, ["_all"])
     return (
         sizes.join(aucs, "_all", "left")
         .join(best, "_all", "left")

@@ -124,10 +124,10 @@ def fit_credit_model(applications: DataFrame) -> CreditRun:
     labelled = apply_index(
         applications, vocabulary(applications, "creditability"), "creditability", "label"
     )
-    rows = keyed_split(
+    rows = classify.materialise(keyed_split(
         classify.assemble(labelled, schemas.CREDIT_FEATURES), KEY, seed=schemas.SPLIT_SEED,
         train_share=schemas.TRAIN_SHARE,
-    )
+    ))
     model = classify.forest_fit(rows.where(F.col("side") == "train"), seed=schemas.SPLIT_SEED)
     return CreditRun(model, profile, classify.forest_score(model, rows))
 
