@@ -198,7 +198,7 @@ def cell_training_best_threshold(spark: SparkSession, data_dir: str) -> DataFram
     )
 
 
-# ---- reference SQL (DuckDB, tables as views under their names) -------------------------------
+# ---- the same results stated in SQL (DuckDB, tables as views under their names) -------------
 
 # Every line split on commas, fields stripped, tagged sentinel / valid / malformed.
 _CELL_LINES = r"""

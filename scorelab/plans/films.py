@@ -172,7 +172,7 @@ def duplicate_title_report(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-# ---- reference SQL (DuckDB, tables as views under their names) -------------------------------
+# ---- the same results stated in SQL (DuckDB, tables as views under their names) -------------
 
 _DISTINCT_FILMS = """
 WITH films AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY film_id) AS _k FROM film_catalog) WHERE _k = 1)

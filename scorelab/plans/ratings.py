@@ -150,7 +150,7 @@ def ratings_keyed_split(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-# ---- reference SQL (DuckDB, tables as views under their names) -------------------------------
+# ---- the same results stated in SQL (DuckDB, tables as views under their names) -------------
 
 # Distinct valid events: a film, and a half-star rating from 0.5 to 5.0.
 _VALID_EVENTS = """

@@ -135,7 +135,7 @@ def subject_latest_score(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-# ---- reference SQL (DuckDB, tables as views under their names) -------------------------------
+# ---- the same results stated in SQL (DuckDB, tables as views under their names) -------------
 
 # One row per score_id with the normalised model name; the shared start of every query.
 _CLEAN_SCORES = """

@@ -16,6 +16,7 @@ from scorelab.sources.ratings import current_ratings, is_half_star, valid_events
 
 
 def test_csv_reader_rules(spark):
+    # A made-up two-row CSV export with a null token and blank padding.
     folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     with open(os.path.join(folder, "x.csv"), "w") as f:
         f.write("a,b,c\n x ,1,false\n,,y\n")
@@ -57,6 +58,7 @@ def _t(hours):
 
 
 def test_current_rating_newest_wins(spark):
+    # Made-up rating events, including a repeat, a late older event and invalid ones.
     rows = [
         (1, 10, 3.0, _t(0), _t(0), "web"),
         (1, 10, 4.0, _t(5), _t(6), "web"),

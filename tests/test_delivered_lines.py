@@ -13,6 +13,7 @@ def _lines(spark, texts):
 
 
 def test_cell_lines(spark):
+    # Made-up lines, several deliberately corrupted, in the delivered layout.
     texts = [
         "1000025,5,1,1,1,2,1,3,1,1,2",  # the classic sample row: benign
         "1000026,5,1,1,1,2,?,3,1,1,4",  # bare nuclei unknown: sentinel, dropped
@@ -41,12 +42,14 @@ def test_cell_lines(spark):
 
 
 def test_cell_file_quality_adds_up(spark):
+    # Made-up lines: a sentinel row, two valid rows and a corrupted one.
     texts = ["1,1,1,1,1,1,?,1,1,1,2", "1,1,1,1,1,1,1,1,1,1,2", "bad", "1,1,1,1,1,1,1,1,1,1,4"]
     q = dl.file_quality(dl.classify_cell_lines(_lines(spark, texts))).first()
     assert (q.lines, q.sentinel, q.malformed, q.valid) == (4, 1, 1, 2)
 
 
 def test_credit_rebase(spark):
+    # Made-up applications, two of them deliberately corrupted.
     ones = ",".join(["1"] * 21)
     texts = [ones, ones + ",5", "1," + ",".join(["2"] * 19), "NA," + ",".join(["1"] * 20), ones.replace("1", " 1.0", 3)]
     apps = dl.credit_applications(_lines(spark, texts)).orderBy("line_no").collect()

@@ -1,4 +1,4 @@
-"""Distributed running totals and frequency indexing against single-task references."""
+"""Distributed running totals and frequency indexing against single-task windows."""
 
 from __future__ import annotations
 
@@ -21,7 +21,9 @@ def test_running_totals_match_a_window(spark):
     got = running_totals(df, ["g"], [F.col("k").desc()], ["v"]).collect()
     w = Window.partitionBy("g").orderBy(F.col("k").desc()).rowsBetween(Window.unboundedPreceding, 0)
     want = df.withColumn("cum_v", F.sum("v").over(w)).collect()
-    key = lambda r: (r.g or "", r.k)
+    def key(r):
+        return (r.g or "", r.k)
+
     assert sorted((key(r), r.cum_v) for r in got) == sorted((key(r), r.cum_v) for r in want)
 
 
