@@ -12,6 +12,11 @@ one executor. Instead:
    totals of the earlier partitions of its group;
 4. add the offset back with a join on (partition, group); that table has at most
    partitions x groups-per-partition rows, so adaptive execution broadcasts it.
+
+The block numbers are written once with a reliable checkpoint before the two branches
+(running sums, block totals) read them: range boundaries come from sampling, and a
+recomputation after a lost executor or without exchange reuse could sample differently,
+so both branches must see the same stored block of every row.
 """
 
 from __future__ import annotations
@@ -21,6 +26,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from scorelab.session import work_root
+
 _PART = "_range_part"
 
 
@@ -48,7 +55,12 @@ def running_totals(
     """
     group_cols = list(group_cols)
     sort_exprs = [F.col(g).asc_nulls_first() for g in group_cols] + list(order)
-    ranged = df.repartitionByRange(*sort_exprs).withColumn(_PART, F.spark_partition_id())
+    work_root(df.sparkSession)
+    ranged = (
+        df.repartitionByRange(*sort_exprs)
+        .withColumn(_PART, F.spark_partition_id())
+        .checkpoint(eager=True)
+    )
     block = Window.partitionBy(_PART, *group_cols).orderBy(*order).rowsBetween(
         Window.unboundedPreceding, Window.currentRow
     )
