@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from scorelab.functions.time import utc_date
 from scorelab.operators import curves
 from scorelab.operators.ledger import BatchLedger
 from scorelab.sources.score_log import labelled_scores
@@ -38,7 +39,13 @@ class ScoreStore:
     """Daily per-model score counts maintained by merging batches of the raw score log."""
 
     def __init__(self, spark: SparkSession, root: str):
-        self.ledger = BatchLedger(spark, root, identity=["score_id"], deltas={"daily": daily_score_counts})
+        self.ledger = BatchLedger(
+            spark,
+            root,
+            identity=["score_id"],
+            deltas={"daily": daily_score_counts},
+            day=lambda: utc_date(F.col("scored_at")),
+        )
 
     def merge(self, raw_batch: DataFrame, batch_id: int) -> None:
         self.ledger.merge(raw_batch, batch_id)
