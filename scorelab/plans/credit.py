@@ -22,6 +22,7 @@ from scorelab.operators.split import keyed_split
 from scorelab.session import fresh_dir, read_table
 from scorelab.sources import delivered_lines as dl
 from scorelab.sources.sinks import write_table
+from scorelab.sources.views import sql_over_view
 
 TABLE = "credit_application_lines"
 KEY = dl.LINE_KEY
@@ -92,9 +93,17 @@ def credit_keyed_split(spark: SparkSession, data_dir: str) -> DataFrame:
     return s.select(*KEY, "bucket", "side")
 
 
+# How creditable and non-creditable applicants differ, over the view of parsed applications.
+CLASS_PROFILE_QUERY = """
+SELECT creditability, avg(balance) AS avgbalance, avg(amount) AS avgamt, avg(duration) AS avgdur
+FROM credit GROUP BY creditability
+"""
+
+
 def credit_class_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Mean balance, amount and duration per creditability class."""
-    return class_profile(_applications(spark, data_dir), "creditability", PROFILE_MEANS)
+    """Mean balance, amount and duration per creditability class, as SQL over the
+    ``credit`` view of parsed applications."""
+    return sql_over_view(_applications(spark, data_dir), "credit", CLASS_PROFILE_QUERY)
 
 
 def credit_column_summary(spark: SparkSession, data_dir: str) -> DataFrame:

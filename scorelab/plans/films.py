@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from scorelab import schemas
+from scorelab.functions.vectors import features_to_array
+from scorelab.operators.classify import assemble
 from scorelab.operators.indexing import chained_vocabularies, vocabulary
 from scorelab.operators.profile import describe_columns
 from scorelab.session import fresh_dir, read_table
@@ -100,9 +102,11 @@ def result_json_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feature rows as the service's JSON records ``{"data": [label, imdb_score,
     gross, title_year]}``, written as JSON-lines files. Returns (film_id, json)."""
     rows = feature_rows(clean_catalog(_raw(spark, data_dir)))
-    records = rows.select(
-        "film_id",
-        data_envelope(F.array("label", "imdb_score", "gross", "title_year")).alias("json"),
+    # The four values go through an ML vector, as the model input does; vectors with
+    # mostly zeros are stored sparse, and the conversion writes every value out.
+    assembled = assemble(rows, ["label", "imdb_score", "gross", "title_year"], out="_features")
+    records = assembled.select(
+        "film_id", data_envelope(features_to_array(F.col("_features"))).alias("json")
     )
     out = fresh_dir(spark, "film_features_json")
     # Compute once into a table, then export the JSON lines from it.

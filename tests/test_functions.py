@@ -56,3 +56,22 @@ def test_utc_truncation_ignores_session_time_zone(spark):
 def test_dot_product(spark):
     df = spark.createDataFrame([([1.0, 2.0, 3.0], [4.0, 5.0, 6.0]), (None, [1.0])], "a array<double>, b array<double>")
     assert [r[0] for r in df.select(dot(F.col("a"), F.col("b"))).collect()] == [32.0, None]
+
+
+def test_sparse_vectors_become_full_arrays(spark):
+    from pyspark.ml.feature import VectorAssembler
+
+    from scorelab.functions import features_to_array
+
+    df = spark.createDataFrame([(0.0, 7.0, 0.0, 0.0)], "a double, b double, c double, d double")
+    vec = VectorAssembler(inputCols=["a", "b", "c", "d"], outputCol="v").transform(df)
+    assert vec.select(features_to_array(F.col("v"))).first()[0] == [0.0, 7.0, 0.0, 0.0]
+
+
+def test_sql_over_view_can_run_twice(spark):
+    from scorelab.sources.views import sql_over_view
+
+    df = spark.createDataFrame([(1, 2.0), (1, 4.0), (0, 1.0)], "k int, v double")
+    for _ in range(2):
+        got = sorted(tuple(r) for r in sql_over_view(df, "t", "SELECT k, avg(v) FROM t GROUP BY k").collect())
+        assert got == [(0, 1.0), (1, 3.0)]
