@@ -1,6 +1,6 @@
 """Exact threshold curves of scored, labelled rows: ROC, F-measure, AUC, best threshold.
 
-Input is any table with grouping columns, a 0/1 ``label`` and a ``score``. A row is
+Input is any table with grouping columns (possibly none), a 0/1 ``label`` and a ``score``. A row is
 decided positive at threshold t when ``score >= t``, so tied scores move together. The
 curves have one point per distinct score; counts per (group, score) are aggregated first
 (map-side), and the descending running totals come from the distributed
@@ -46,16 +46,15 @@ def threshold_counts(counts: DataFrame, group_cols: Sequence[str]) -> DataFrame:
     cum = running_totals(
         counts, group_cols, [F.col("threshold").desc()], ["p", "n"], prefix="cum_"
     )
-    totals = class_totals(counts, group_cols)
-    return cum.join(totals, list(group_cols), "inner").select(
+    return cum.select(
         *group_cols,
         "threshold",
         "p",
         "n",
         F.col("cum_p").cast("bigint").alias("tp"),
         F.col("cum_n").cast("bigint").alias("fp"),
-        "pos_total",
-        "neg_total",
+        F.col("total_p").cast("bigint").alias("pos_total"),
+        F.col("total_n").cast("bigint").alias("neg_total"),
     )
 
 
@@ -145,6 +144,8 @@ def binned_area_under_roc(
     (1, 1). Each group has at most ``bins`` reduced points, so the final ordered pass is
     bounded whatever the data size.
     """
+    if not group_cols:
+        raise ValueError("binned_area_under_roc needs at least one grouping column")
     probs = [i / bins for i in range(1, bins)]
     bounds = counts.groupBy(*group_cols).agg(
         F.percentile_approx("threshold", probs, accuracy).alias("_bounds")

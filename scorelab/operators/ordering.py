@@ -48,7 +48,8 @@ def running_totals(
     prefix: str = "cum_",
 ) -> DataFrame:
     """Add ``prefix + v`` for each of ``values``: the inclusive running sum of ``v`` within
-    its group, in the order given by ``order`` (sort expressions).
+    its group, in the order given by ``order`` (sort expressions), and ``total_ + v``,
+    the sum over the whole group. ``group_cols`` may be empty (one group).
 
     ``order`` must be a total order within each group (aggregate ties first), otherwise
     tied rows get an arbitrary split of the sum.
@@ -70,9 +71,12 @@ def running_totals(
     totals = ranged.groupBy(_PART, *group_cols).agg(
         *[F.sum(v).alias(f"_total_{v}") for v in values]
     )
+    # The block-totals table has one row per (block, group): at most partitions x groups
+    # rows, so windows over it are cheap even when there is a single group.
     earlier = Window.partitionBy(*group_cols).orderBy(_PART).rowsBetween(
         Window.unboundedPreceding, -1
     )
+    whole = Window.partitionBy(*group_cols)
     offsets = totals.select(
         _PART,
         *group_cols,
@@ -80,11 +84,13 @@ def running_totals(
             F.coalesce(F.sum(f"_total_{v}").over(earlier), F.lit(0)).alias(f"_offset_{v}")
             for v in values
         ],
+        *[F.sum(f"_total_{v}").over(whole).alias(f"_grand_{v}") for v in values],
     )
     joined = _null_safe_join(local, offsets, [_PART, *group_cols])
     return joined.select(
         *df.columns,
         *[(F.col(f"_offset_{v}") + F.col(f"_local_{v}")).alias(prefix + v) for v in values],
+        *[F.col(f"_grand_{v}").alias(f"total_{v}") for v in values],
     )
 
 
@@ -99,5 +105,5 @@ def ordered_index(
     ones = df.withColumn("_one", F.lit(1).cast("bigint"))
     ranked = running_totals(ones, group_cols, order, ["_one"], prefix="_pos")
     return ranked.withColumn(out_col, (F.col("_pos_one") - 1).cast("double")).drop(
-        "_one", "_pos_one"
+        "_one", "_pos_one", "total__one"
     )

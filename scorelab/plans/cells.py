@@ -123,40 +123,57 @@ def _run(spark: SparkSession, data_dir: str) -> CancerRun:
     return fit_cancer_model(_samples(spark, data_dir))
 
 
-def _all(df: DataFrame) -> DataFrame:
-    return df.withColumn("_all", F.lit(0))
-
-
 def training_f_measure(run: CancerRun) -> DataFrame:
     """F1 at every distinct training probability."""
-    counts = curves.score_counts(_all(run.side("train")), ["_all"], "label", "probability")
-    return curves.f_measure_by_threshold(counts, ["_all"])
+    counts = curves.score_counts(run.side("train"), [], "label", "probability")
+    return curves.f_measure_by_threshold(counts, [])
 
 
 def cancer_risk_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row: training and test sizes, training and held-out AUC, best F1 threshold.
 
     Both sides' curves come from one pass of running totals grouped by side; the AUCs and
-    the training F1 curve are read off the same threshold counts.
+    the training F1 curve are read off the same threshold counts. The three one-row
+    results are stacked and folded into one row by an aggregate.
     """
     run = _run(spark, data_dir)
-    counts = curves.score_counts(_all(run.scored), ["_all", "side"], "label", "probability")
-    tc = curves.threshold_counts(counts, ["_all", "side"])
-    auc = curves.auc_from_threshold_counts(tc, ["_all", "side"])
-    sizes = run.scored.groupBy(F.lit(0).alias("_all")).agg(
-        F.count(F.when(F.col("side") == "train", 1)).alias("train_rows"),
-        F.count(F.when(F.col("side") == "test", 1)).alias("test_rows"),
-    )
-    aucs = auc.groupBy("_all").agg(
-        F.max(F.when(F.col("side") == "train", F.col("auc"))).alias("train_auc"),
-        F.max(F.when(F.col("side") == "test", F.col("auc"))).alias("test_auc"),
-    )
-    train_f1 = curves.f_measure_from_threshold_counts(tc.where(F.col("side") == "train"), ["_all"])
-    best = curves.best_threshold(train_f1, ["_all"])
-    return (
-        sizes.join(aucs, "_all", "left")
-        .join(best, "_all", "left")
-        .select("train_rows", "test_rows", "train_auc", "test_auc", "best_threshold")
+    counts = curves.score_counts(run.scored, ["side"], "label", "probability")
+    tc = curves.threshold_counts(counts, ["side"])
+    auc = curves.auc_from_threshold_counts(tc, ["side"])
+    train_f1 = curves.f_measure_from_threshold_counts(tc.where(F.col("side") == "train"), [])
+    best = curves.best_threshold(train_f1, [])
+    is_train = F.col("side") == "train"
+    nothing = F.lit(None)
+    parts = [
+        run.scored.select(
+            F.when(is_train, 1).alias("train_rows"),
+            F.when(~is_train, 1).alias("test_rows"),
+            nothing.cast("double").alias("train_auc"),
+            nothing.cast("double").alias("test_auc"),
+            nothing.cast("double").alias("best_threshold"),
+        ),
+        auc.select(
+            nothing.cast("int").alias("train_rows"),
+            nothing.cast("int").alias("test_rows"),
+            F.when(is_train, F.col("auc")).alias("train_auc"),
+            F.when(~is_train, F.col("auc")).alias("test_auc"),
+            nothing.cast("double").alias("best_threshold"),
+        ),
+        best.select(
+            nothing.cast("int").alias("train_rows"),
+            nothing.cast("int").alias("test_rows"),
+            nothing.cast("double").alias("train_auc"),
+            nothing.cast("double").alias("test_auc"),
+            "best_threshold",
+        ),
+    ]
+    stacked = parts[0].unionByName(parts[1]).unionByName(parts[2])
+    return stacked.agg(
+        F.count("train_rows").alias("train_rows"),
+        F.count("test_rows").alias("test_rows"),
+        F.max("train_auc").alias("train_auc"),
+        F.max("test_auc").alias("test_auc"),
+        F.max("best_threshold").alias("best_threshold"),
     )
 
 
@@ -180,21 +197,21 @@ def cell_logreg_loss_history(spark: SparkSession, data_dir: str) -> DataFrame:
 def cell_training_roc(spark: SparkSession, data_dir: str) -> DataFrame:
     """ROC curve of the cancer model on its own training rows."""
     run = _run(spark, data_dir)
-    counts = curves.score_counts(_all(run.side("train")), ["_all"], "label", "probability")
-    return curves.roc_curve(counts, ["_all"]).select("threshold", "fpr", "tpr")
+    counts = curves.score_counts(run.side("train"), [], "label", "probability")
+    return curves.roc_curve(counts, []).select("threshold", "fpr", "tpr")
 
 
 def cell_training_best_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
     """The F1-maximising training threshold and how many held-out rows it decides positive."""
     run = _run(spark, data_dir)
-    best = curves.best_threshold(training_f_measure(run), ["_all"])
-    test = _all(run.side("test"))
-    decided = test.join(best, "_all", "inner").groupBy("_all", "best_threshold", "best_f1").agg(
-        F.count(F.when(F.col("probability") >= F.col("best_threshold"), 1)).alias("test_positives")
-    )
-    # A model whose test side is empty still reports its threshold.
-    return best.join(decided.drop("best_threshold", "best_f1"), "_all", "left").select(
-        "best_threshold", "best_f1", F.coalesce("test_positives", F.lit(0)).alias("test_positives")
+    best = curves.best_threshold(training_f_measure(run), []).first()
+    threshold = F.lit(best.best_threshold).cast("double")
+    return run.side("test").agg(
+        F.count(F.when(F.col("probability") >= threshold, 1)).alias("test_positives")
+    ).select(
+        threshold.alias("best_threshold"),
+        F.lit(best.best_f1).cast("double").alias("best_f1"),
+        "test_positives",
     )
 
 

@@ -147,17 +147,17 @@ def _run(spark: SparkSession, data_dir: str) -> CreditRun:
 
 def credit_risk_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every held-out application with its label, probability, prediction and the held-out
-    AUC."""
-    test = _run(spark, data_dir).side("test").withColumn("_all", F.lit(0))
-    counts = curves.score_counts(test, ["_all"], "label", "probability1")
-    auc = curves.area_under_roc(counts, ["_all"]).select("_all", "auc")
-    return test.join(auc, "_all", "left").select(
+    AUC (one number, computed first and attached to every row)."""
+    test = _run(spark, data_dir).side("test")
+    counts = curves.score_counts(test, [], "label", "probability1")
+    auc = curves.area_under_roc(counts, []).first().auc
+    return test.select(
         *KEY,
         "creditability",
         "label",
         F.col("probability1").alias("probability"),
         "prediction",
-        "auc",
+        F.lit(auc).cast("double").alias("auc"),
     )
 
 

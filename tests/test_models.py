@@ -40,7 +40,7 @@ def test_cancer_evaluation(spark, sf01):
 
 def test_training_threshold_reproduces_best_f1(spark, cancer):
     fm = cells.training_f_measure(cancer)
-    best = curves.best_threshold(fm, ["_all"]).first()
+    best = curves.best_threshold(fm, []).first()
     train = cancer.side("train")
     decided = train.select(
         F.count(F.when((F.col("probability") >= best.best_threshold) & (F.col("label") == 1.0), 1)).alias("tp"),
