@@ -4,9 +4,9 @@ Each batch is identified by an integer id. Merging batch ``k``:
 
 1. drops rows whose identity already appears in a batch before ``k`` (a left anti join
    against the stored rows), so repeated deliveries across batches count once. When the
-   ledger has a ``day`` expression (a function of the identity, so repeats share it), the
-   stored rows are partitioned by day and the anti join reads only the days present in
-   the batch, not the whole history;
+   ledger has a ``period`` expression (a function of the identity, so repeats share it,
+   such as the calendar month of the event time), the stored rows are partitioned by it
+   and the anti join reads only the periods present in the batch, not the whole history;
 2. writes the remaining rows to ``rows/batch_id=k``, replacing anything an earlier attempt
    of the same batch wrote;
 3. writes one summary per registered delta function to ``<name>/batch_id=k``.
@@ -29,7 +29,7 @@ from pyspark.sql import types as T
 from scorelab.sources.sinks import write_table
 
 BATCH = "batch_id"
-DAY = "_day"
+PERIOD = "_period"
 
 
 class BatchLedger:
@@ -41,10 +41,10 @@ class BatchLedger:
         root: str,
         identity: Sequence[str],
         deltas: Mapping[str, Callable[[DataFrame], DataFrame]],
-        day: Callable[[], Column] | None = None,
+        period: Callable[[], Column] | None = None,
     ):
         self.spark = spark
-        self.day = day
+        self.period = period
         self.root = root.rstrip("/")
         self.identity = list(identity)
         self.deltas = dict(deltas)
@@ -70,25 +70,25 @@ class BatchLedger:
 
     def merge(self, batch: DataFrame, batch_id: int) -> None:
         """Merge one batch; safe to repeat with the same id."""
-        if self.day is not None:
-            batch = batch.withColumn(DAY, self.day())
+        if self.period is not None:
+            batch = batch.withColumn(PERIOD, self.period())
         self._schemas["rows"] = batch.schema
         fresh = batch.dropDuplicates(self.identity)
         prior = self._read("rows", batch.schema)
         if prior is not None:
             seen = prior.where(F.col(BATCH) < batch_id)
-            if self.day is not None:
-                # The days of one batch: a bounded list of calendar dates.
-                days = [r[0] for r in fresh.select(DAY).distinct().collect()]
-                seen = seen.where(F.col(DAY).isin(days))
+            if self.period is not None:
+                # The periods of one batch: a short list of calendar months.
+                periods = [r[0] for r in fresh.select(PERIOD).distinct().collect()]
+                seen = seen.where(F.col(PERIOD).isin(periods))
             seen = seen.select(*[F.col(c).alias(f"_seen_{c}") for c in self.identity])
             cond = [fresh[c].eqNullSafe(seen[f"_seen_{c}"]) for c in self.identity]
             fresh = fresh.join(seen, cond, "left_anti")
-        partition_by = [DAY] if self.day is not None else []
+        partition_by = [PERIOD] if self.period is not None else []
         write_table(fresh, self._path("rows", batch_id), partition_by=partition_by)
         written = self.spark.read.schema(batch.schema).parquet(self._path("rows", batch_id))
-        if self.day is not None:
-            written = written.drop(DAY)
+        if self.period is not None:
+            written = written.drop(PERIOD)
         for name, summarise in self.deltas.items():
             delta = summarise(written)
             self._schemas[name] = delta.schema

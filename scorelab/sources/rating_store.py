@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scorelab import schemas
-from scorelab.functions.time import utc_date, utc_hour
+from scorelab.functions.time import utc_hour, utc_month
 from scorelab.operators.ledger import BatchLedger
 from scorelab.sources.ratings import merge_pair_summaries, pair_summaries, valid_events
 
@@ -33,7 +33,7 @@ class RatingStore:
             root,
             identity=schemas.RATING_EVENT_COLUMNS,
             deltas={"pairs": pair_summaries, "hourly": hourly_summaries},
-            day=lambda: utc_date(F.col("rated_at")),
+            period=lambda: utc_month(F.col("rated_at")),
         )
 
     def merge(self, raw_batch: DataFrame, batch_id: int) -> None:

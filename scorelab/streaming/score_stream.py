@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from scorelab.functions.time import utc_date
+from scorelab.functions.time import utc_month
 from scorelab.operators import curves
 from scorelab.operators.ledger import BatchLedger
 from scorelab.sources.score_log import labelled_scores
@@ -44,7 +44,7 @@ class ScoreStore:
             root,
             identity=["score_id"],
             deltas={"daily": daily_score_counts},
-            day=lambda: utc_date(F.col("scored_at")),
+            period=lambda: utc_month(F.col("scored_at")),
         )
 
     def merge(self, raw_batch: DataFrame, batch_id: int) -> None:
