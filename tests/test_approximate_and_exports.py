@@ -91,3 +91,15 @@ def test_top_films_rank_order(spark, sf01):
     assert [r.rank for r in top] == list(range(1, 21))
     keys = [(-r.imdb_score, r.movie_title, r.film_id) for r in top]
     assert keys == sorted(keys)
+
+
+def test_binned_auc_close_to_exact(spark, sf01):
+    exact = {r.model: r for r in scores.score_auc_by_model(spark, sf01).collect()}
+    binned = {r.model: r for r in scores.score_binned_auc(spark, sf01).collect()}
+    assert set(exact) == set(binned)
+    for m, e in exact.items():
+        b = binned[m]
+        assert (b.positives, b.negatives) == (e.positives, e.negatives)
+        assert (b.auc is None) == (e.auc is None)
+        if e.auc is not None:
+            assert abs(b.auc - e.auc) <= 0.005

@@ -66,3 +66,33 @@ def test_forest_laws(spark, sf01):
 def test_als_beats_the_mean(spark, sf01):
     r = recommender.ratings_factor_holdout_rmse(spark, sf01).first()
     assert r.test_pairs > 0 and r.rmse < r.baseline_rmse
+
+
+def test_training_roc_area_equals_training_auc(spark, sf01):
+    roc = cells.cell_training_roc(spark, sf01).collect()
+    pts = sorted(((r.fpr, r.tpr) for r in roc), key=lambda p: (p[0], p[1]))
+    area = sum((b[0] - a[0]) * (a[1] + b[1]) / 2 for a, b in zip(pts, pts[1:]))
+    train_auc = cells.cancer_risk_evaluation(spark, sf01).first().train_auc
+    assert area == pytest.approx(train_auc, abs=1e-9)
+
+
+def test_factor_fit_laws(spark, sf01):
+    from scorelab.sources.ratings import current_ratings, valid_events
+
+    factors = recommender.ratings_factor_fit(spark, sf01)
+    rows = factors.collect()
+    assert len({(r.side, r.id) for r in rows}) == len(rows)
+    assert all(len(r.factors) == 10 and all(math.isfinite(x) for x in r.factors) for r in rows)
+    current = current_ratings(valid_events(read_table(spark, sf01, "film_ratings")))
+    vf = factors.where("side = 'viewer'").select(F.col("id").alias("viewer_id"), "factors")
+    ff = factors.where("side = 'film'").select(F.col("id").alias("film_id"), "factors")
+    from scorelab.operators import factors as fx
+
+    scored = fx.predict_pairs(current, vf, ff)
+    assert scored.count() == current.count()
+    mean = current.agg(F.avg("rating")).first()[0]
+    stats = scored.agg(
+        F.avg((F.col("prediction") - F.col("rating")) ** 2).alias("model"),
+        F.avg((F.lit(mean) - F.col("rating")) ** 2).alias("baseline"),
+    ).first()
+    assert stats.model < stats.baseline
