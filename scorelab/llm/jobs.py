@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from scorelab.llm.captures import archive_pages
 from scorelab.llm.cotraining import fit_quality, score_quality
+from scorelab.llm.extraction import extract_main_text
 from scorelab.llm.mixing import mix_sources
 from scorelab.llm.resharding import plan_resharding
 from scorelab.llm.toxicity import fit_lexicon, score_toxicity
@@ -19,6 +21,12 @@ def id_fold(folds: int = 5) -> Column:
     return F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds
 
 
+def page_main_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Main text of every page."""
+    found = extract_main_text(read_table(spark, data_dir, "pages"))
+    return found.select("page_id", "url", "text", "n_chars")
+
+
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quality of every document: doc_id, quality_score (0 to 1) and kept."""
     docs = read_table(spark, data_dir, "documents")
@@ -74,3 +82,8 @@ def sharded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
         F.lit(None).cast("int").alias("grown_shard"),
         "old_shard",
     )
+
+
+def page_archives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every page written to web archives and read back through their index."""
+    return archive_pages(read_table(spark, data_dir, "pages")).read_all()
