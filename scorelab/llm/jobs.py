@@ -6,9 +6,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scorelab.llm.captures import archive_pages
+from scorelab.llm.class_model import fit_class_model, score_texts
 from scorelab.llm.cotraining import fit_quality, score_quality
+from scorelab.llm.decontamination import find_leaks, hit_words
 from scorelab.llm.extraction import extract_main_text
 from scorelab.llm.mixing import mix_sources
+from scorelab.llm.permutation_index import nearest_vectors
 from scorelab.llm.resharding import plan_resharding
 from scorelab.llm.toxicity import fit_lexicon, score_toxicity
 from scorelab.session import fresh_dir, read_table
@@ -87,3 +90,43 @@ def sharded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def page_archives(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every page written to web archives and read back through their index."""
     return archive_pages(read_table(spark, data_dir, "pages")).read_all()
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Benchmark passages in every document: how many of its words they cover, from which
+    items, with a digest of the items' ids."""
+    docs, items = read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark")
+    found = find_leaks(docs, items, ["doc_id"])
+    names = F.array_join(F.array_sort(F.transform("item_ids", lambda i: i.cast("string"))), ",")
+    return found.select(
+        "doc_id",
+        "n_words",
+        hit_words().alias("n_hit"),
+        F.size("item_ids").cast("long").alias("n_items"),
+        F.sha2(names.cast("binary"), 256).alias("items_sha256"),
+        (F.size("hits") > 0).alias("contaminated"),
+        "hits",
+    )
+
+
+def similar_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 nearest vectors of every twentieth one."""
+    vectors = read_table(spark, data_dir, "embeddings")
+    return nearest_vectors(vectors, F.col("vec_id") % 20 == 0)
+
+
+def text_probability(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log10 probability of every document, with one fold of five held out from learning."""
+    docs = read_table(spark, data_dir, "documents")
+    model = fit_class_model(docs.where(id_fold() != 1))
+    scored = score_texts(docs, model, ["doc_id"])
+    return scored.select(
+        "doc_id",
+        (id_fold() == 1).alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(model.tokens).cast("long").alias("train_tokens"),
+        "base_score",
+        "score",
+        (-F.col("score") / F.col("n_tokens")).alias("log10_perplexity"),
+    )
