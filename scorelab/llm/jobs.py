@@ -11,6 +11,7 @@ from scorelab.llm.cotraining import fit_quality, score_quality
 from scorelab.llm.decontamination import find_leaks, hit_words
 from scorelab.llm.extraction import extract_main_text
 from scorelab.llm.mixing import mix_sources
+from scorelab.llm.near_duplicates import near_duplicate_groups
 from scorelab.llm.permutation_index import nearest_vectors
 from scorelab.llm.resharding import plan_resharding
 from scorelab.llm.toxicity import fit_lexicon, score_toxicity
@@ -130,3 +131,10 @@ def text_probability(spark: SparkSession, data_dir: str) -> DataFrame:
         "score",
         (-F.col("score") / F.col("n_tokens")).alias("log10_perplexity"),
     )
+
+
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Near-duplicate groups of all documents on four-word shingles; the smallest id of a
+    group is kept."""
+    found = near_duplicate_groups(read_table(spark, data_dir, "documents"), width=4)
+    return found.withColumn("kept", F.col("doc_id") == F.col("component_id"))
