@@ -101,7 +101,7 @@ def similarity_sketches(sets: list[np.ndarray], size: int = SKETCH) -> np.ndarra
 
 def band_keys(sketches: np.ndarray, rows: int) -> np.ndarray:
     """One hash for every ``rows`` coordinates of each sketch."""
-    parts = sketches.reshape(len(sketches), -1, rows)
+    parts = sketches.reshape(len(sketches), sketches.shape[1] // rows, rows)
     keys = np.arange(1, parts.shape[1] + 1, dtype=np.uint64)[None, :].repeat(len(sketches), axis=0)
     for k in range(rows):
         keys = mix(keys * np.uint64(_BASE) + parts[:, :, k])
