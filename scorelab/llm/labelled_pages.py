@@ -80,7 +80,7 @@ class _Writer:
         """One piece of an article, each block with its mark."""
         kind, text = self.dice.random(), lambda low, high: MARK + self.words(low, high)
         if kind < 0.7:
-            return f"<p>{text(1, 120)}</p>"
+            return f"<p>{text(1, self.dice.choice([3, 12, 50, 120]))}</p>"
         if kind < 0.78:
             return f"<h2>{text(1, 8)}</h2>"
         if kind < 0.86:
@@ -104,7 +104,7 @@ class _Writer:
             inside.append(f"<header>{title}</header>" if "article" in start and chance() < 0.15 else title)
         for _ in range(self.dice.randint(1, 12)):
             inside.append(self.content())
-            if chance() < 0.12:
+            if chance() < 0.2:
                 inside.append(self.part())
         if chance() < 0.25:
             inside.append(self.part())
