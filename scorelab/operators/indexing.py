@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark.ml.feature import StringIndexer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -31,10 +32,13 @@ def vocabulary(df: DataFrame, col: str, count_col: str = "rows", index_col: str
     return ranked.select(col, count_col, index_col)
 
 
-def apply_index(df: DataFrame, vocab: DataFrame, col: str, index_col: str = "label") -> DataFrame:
-    """Attach ``index_col`` from a vocabulary; rows whose value is null or not in the
-    vocabulary are dropped (an inner join)."""
-    return df.join(vocab.select(col, index_col), col, "inner")
+def index_label(df: DataFrame, col: str, index_col: str = "label") -> DataFrame:
+    """Attach the frequency index of a label with few values, without a join. Order and ties
+    are those of :func:`vocabulary`; rows with a null label are dropped."""
+    indexer = StringIndexer(
+        inputCol=col, outputCol=index_col, handleInvalid="skip", stringOrderType="frequencyDesc"
+    )
+    return indexer.fit(df).transform(df)
 
 
 def chained_vocabularies(

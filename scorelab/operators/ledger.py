@@ -2,7 +2,7 @@
 
 Each batch is identified by an integer id. Merging batch ``k``:
 
-1. drops rows whose identity already appears in a batch before ``k`` (a left anti join
+1. drops rows whose identity already appears in another batch (a left anti join
    against the stored rows), so repeated deliveries across batches count once. When the
    ledger has a ``period`` expression (a function of the identity, so repeats share it,
    such as the calendar month of the event time), the stored rows are partitioned by it
@@ -42,9 +42,12 @@ class BatchLedger:
         identity: Sequence[str],
         deltas: Mapping[str, Callable[[DataFrame], DataFrame]],
         period: Callable[[], Column] | None = None,
+        *,
+        empty: DataFrame,
     ):
         self.spark = spark
         self.period = period
+        self.empty = empty
         self.root = root.rstrip("/")
         self.identity = list(identity)
         self.deltas = dict(deltas)
@@ -76,7 +79,7 @@ class BatchLedger:
         fresh = batch.dropDuplicates(self.identity)
         prior = self._read("rows", batch.schema)
         if prior is not None:
-            seen = prior.where(F.col(BATCH) < batch_id)
+            seen = prior.where(F.col(BATCH) != batch_id)
             if self.period is not None:
                 # The periods of one batch: a short list of calendar months.
                 periods = [r[0] for r in fresh.select(PERIOD).distinct().collect()]
@@ -98,6 +101,7 @@ class BatchLedger:
         """Every stored row, with the id of the batch that first brought it."""
         return self._read("rows", self._schemas.get("rows"))
 
-    def delta(self, name: str) -> DataFrame | None:
-        """All per-batch summaries written under ``name``."""
-        return self._read(name, self._schemas.get(name))
+    def delta(self, name: str) -> DataFrame:
+        """All per-batch summaries written under ``name``; none before the first batch."""
+        stored = self._read(name, self._schemas.get(name))
+        return self.deltas[name](self.empty) if stored is None else stored

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from scorelab import schemas
 from scorelab.operators import classify, curves
-from scorelab.operators.indexing import apply_index, vocabulary
+from scorelab.operators.indexing import index_label, vocabulary
 from scorelab.operators.profile import class_profile, describe_columns
 from scorelab.operators.split import keyed_split, random_split
 from scorelab.session import fresh_dir, read_table
@@ -109,7 +109,7 @@ class CancerRun:
 
 def fit_cancer_model(samples: DataFrame) -> CancerRun:
     """Index the label over all rows, split by key, fit on the training side, score all."""
-    labelled = apply_index(samples, vocabulary(samples, "clas"), "clas", "label")
+    labelled = index_label(samples, "clas")
     rows = classify.materialise(keyed_split(
         classify.assemble(labelled, schemas.CELL_MEASURES), KEY, seed=schemas.SPLIT_SEED,
         train_share=schemas.TRAIN_SHARE,

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from scorelab import schemas
 from scorelab.operators import classify, curves
-from scorelab.operators.indexing import apply_index, vocabulary
+from scorelab.operators.indexing import index_label, vocabulary
 from scorelab.operators.profile import class_profile, describe_columns
 from scorelab.operators.split import keyed_split
 from scorelab.session import fresh_dir, read_table
@@ -130,9 +130,7 @@ class CreditRun:
 def fit_credit_model(applications: DataFrame) -> CreditRun:
     """Profile by class, index the label over all rows, split by key, fit, score."""
     profile = class_profile(applications, "creditability", PROFILE_MEANS)
-    labelled = apply_index(
-        applications, vocabulary(applications, "creditability"), "creditability", "label"
-    )
+    labelled = index_label(applications, "creditability")
     rows = classify.materialise(keyed_split(
         classify.assemble(labelled, schemas.CREDIT_FEATURES), KEY, seed=schemas.SPLIT_SEED,
         train_share=schemas.TRAIN_SHARE,

@@ -10,12 +10,24 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from scorelab import schemas
 from scorelab.functions.time import utc_hour, utc_month
 from scorelab.operators.ledger import BatchLedger
 from scorelab.sources.ratings import merge_pair_summaries, pair_summaries, valid_events
 
+RATING_EVENT_SCHEMA = T.StructType(
+    [
+        T.StructField("viewer_id", T.LongType()),
+        T.StructField("film_id", T.LongType()),
+        T.StructField("rating", T.DoubleType()),
+        T.StructField("rated_at", T.TimestampType()),
+        T.StructField("ingested_at", T.TimestampType()),
+        T.StructField("device", T.StringType()),
+    ]
+)
+
 
 def hourly_summaries(events: DataFrame) -> DataFrame:
     """Valid events and their rating sum per film and UTC hour of rating."""
@@ -34,6 +46,7 @@ class RatingStore:
             identity=schemas.RATING_EVENT_COLUMNS,
             deltas={"pairs": pair_summaries, "hourly": hourly_summaries},
             period=lambda: utc_month(F.col("rated_at")),
+            empty=valid_events(spark.createDataFrame([], RATING_EVENT_SCHEMA)),
         )
 
     def merge(self, raw_batch: DataFrame, batch_id: int) -> None:

@@ -8,25 +8,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = (), spread: int = 1) -> None:
+def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
     """Write Parquet, replacing whatever a previous run wrote at ``path``.
 
-    With ``partition_by``, rows are hash-partitioned on the partition columns into the
-    session's shuffle width before writing, so each folder gets one file per task that
-    holds its rows instead of one per input task. ``spread`` > 1 adds a row hash to the
-    partitioning key, splitting each partition value over up to ``spread`` tasks and
-    files: the setting for a value (one day of a log) too large for one task.
+    With ``partition_by``, rows are first rebalanced on the partition columns: small
+    partition values get one file each, and adaptive execution splits a value too large for
+    one task over several tasks and files.
     """
     if partition_by:
-        width = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        keys = [F.col(c) for c in partition_by]
-        if spread > 1:
-            keys.append(F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(spread)))
-        df = df.repartition(width, *keys)
-        writer = df.write.mode("overwrite").partitionBy(*partition_by)
+        df = df.hint("rebalance", *[F.col(c) for c in partition_by])
+        df.write.mode("overwrite").partitionBy(*partition_by).parquet(path)
     else:
-        writer = df.write.mode("overwrite")
-    writer.parquet(path)
+        df.write.mode("overwrite").parquet(path)
 
 
 def write_json_lines(df: DataFrame, json_col: str, path: str) -> None:

@@ -3,20 +3,8 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import types as T
 
-from scorelab.sources.rating_store import RatingStore
-
-RATING_EVENT_SCHEMA = T.StructType(
-    [
-        T.StructField("viewer_id", T.LongType()),
-        T.StructField("film_id", T.LongType()),
-        T.StructField("rating", T.DoubleType()),
-        T.StructField("rated_at", T.TimestampType()),
-        T.StructField("ingested_at", T.TimestampType()),
-        T.StructField("device", T.StringType()),
-    ]
-)
+from scorelab.sources.rating_store import RATING_EVENT_SCHEMA, RatingStore
 
 
 def rating_event_stream(spark: SparkSession, source: str, max_files_per_trigger: int = 16) -> DataFrame:

@@ -45,6 +45,7 @@ class ScoreStore:
             identity=["score_id"],
             deltas={"daily": daily_score_counts},
             period=lambda: utc_month(F.col("scored_at")),
+            empty=spark.createDataFrame([], SCORE_LOG_SCHEMA),
         )
 
     def merge(self, raw_batch: DataFrame, batch_id: int) -> None:

@@ -4,11 +4,10 @@ from __future__ import annotations
 
 import random
 
-from pyspark.ml.feature import StringIndexer
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from scorelab.operators.indexing import apply_index, chained_vocabularies, vocabulary
+from scorelab.operators.indexing import chained_vocabularies, index_label, vocabulary
 from scorelab.operators.ordering import ordered_index, running_totals
 
 
@@ -43,12 +42,11 @@ def test_label_index_by_frequency_then_text(spark):
     assert got == {0.0: 0.0, 1.0: 1.0, 10.0: 2.0, 2.0: 3.0}
 
 
-def test_label_index_matches_string_indexer(spark):
+def test_label_index_matches_its_vocabulary(spark):
     rnd = random.Random(5)
     df = spark.createDataFrame([(float(rnd.choice([0, 1, 1, 2, 3, 3, 3])),) for _ in range(500)], "c double")
-    ours = {r.c: r.label for r in apply_index(df, vocabulary(df, "c"), "c", "label").distinct().collect()}
-    model = StringIndexer(inputCol="c", outputCol="label", stringOrderType="frequencyDesc").fit(df)
-    theirs = {r.c: r.label for r in model.transform(df).select("c", "label").distinct().collect()}
+    ours = {r.c: r.label for r in index_label(df, "c").distinct().collect()}
+    theirs = {r.c: r.label for r in vocabulary(df, "c").collect()}
     assert ours == theirs
 
 
