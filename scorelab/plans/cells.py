@@ -129,14 +129,31 @@ def training_f_measure(run: CancerRun) -> DataFrame:
     return curves.f_measure_by_threshold(counts, [])
 
 
+def training_roc(run: CancerRun) -> DataFrame:
+    """ROC curve over the rows the model was trained on."""
+    counts = curves.score_counts(run.side("train"), [], "label", "probability")
+    return curves.roc_curve(counts, []).select("threshold", "fpr", "tpr")
+
+
 def cancer_risk_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cancer-risk workflow from delivered lines to one row of results."""
+    return evaluate_cancer_risk(spark, _lines(spark, data_dir), fresh_dir(spark, "cancer_risk"))
+
+
+def evaluate_cancer_risk(spark: SparkSession, lines: DataFrame, out_dir: str) -> DataFrame:
     """One row: training and test sizes, training and held-out AUC, best F1 threshold.
 
+    Writes ``samples``, ``quarantine``, ``loss_history`` and ``training_roc`` under
+    ``out_dir`` and trains from the written samples.
+
     Both sides' curves come from one pass of running totals grouped by side; the AUCs and
     the training F1 curve are read off the same threshold counts. The three one-row
     results are stacked and folded into one row by an aggregate.
     """
-    run = _run(spark, data_dir)
+    samples, _ = ingest_cell_samples(spark, lines, out_dir)
+    run = fit_cancer_model(samples)
+    write_table(classify.logreg_loss_history(spark, run.model), f"{out_dir}/loss_history")
+    write_table(training_roc(run), f"{out_dir}/training_roc")
     counts = curves.score_counts(run.scored, ["side"], "label", "probability")
     tc = curves.threshold_counts(counts, ["side"])
     auc = curves.auc_from_threshold_counts(tc, ["side"])
@@ -196,9 +213,7 @@ def cell_logreg_loss_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cell_training_roc(spark: SparkSession, data_dir: str) -> DataFrame:
     """ROC curve of the cancer model on its own training rows."""
-    run = _run(spark, data_dir)
-    counts = curves.score_counts(run.side("train"), [], "label", "probability")
-    return curves.roc_curve(counts, []).select("threshold", "fpr", "tpr")
+    return training_roc(_run(spark, data_dir))
 
 
 def cell_training_best_threshold(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -144,9 +144,21 @@ def _run(spark: SparkSession, data_dir: str) -> CreditRun:
 
 
 def credit_risk_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The credit-risk workflow from delivered lines to scored held-out applications."""
+    return score_credit_risk(spark, _lines(spark, data_dir), fresh_dir(spark, "credit_risk"))
+
+
+def score_credit_risk(spark: SparkSession, lines: DataFrame, out_dir: str) -> DataFrame:
     """Every held-out application with its label, probability, prediction and the held-out
-    AUC (one number, computed first and attached to every row)."""
-    test = _run(spark, data_dir).side("test")
+    AUC (one number, computed first and attached to every row).
+
+    Writes ``applications``, ``quarantine`` and ``class_profile`` under ``out_dir`` and
+    trains from the written applications.
+    """
+    applications, _ = ingest_credit_applications(spark, lines, out_dir)
+    run = fit_credit_model(applications)
+    write_table(run.profile, f"{out_dir}/class_profile")
+    test = run.side("test")
     counts = curves.score_counts(test, [], "label", "probability1")
     auc = curves.area_under_roc(counts, []).first().auc
     return test.select(
