@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scorelab import schemas
-from scorelab.functions.time import hours_between, utc_date
+from scorelab.functions.time import hours_between, utc_date, utc_month
 from scorelab.operators.split import keyed_split
 from scorelab.session import fresh_dir, read_table
 from scorelab.sources.catalog import distinct_films, with_genre_tokens
@@ -110,6 +110,18 @@ def film_rating_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def film_rating_drift_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per film and UTC month of rating: events and their mean rating."""
+    return monthly_ratings(_events(spark, data_dir))
+
+
+def monthly_ratings(events: DataFrame) -> DataFrame:
+    """``events`` and ``mean_rating`` per film and UTC month; months without events have no row."""
+    return events.groupBy("film_id", utc_month(F.col("rated_at")).alias("month")).agg(
+        F.count(F.lit(1)).alias("events"), F.avg("rating").alias("mean_rating")
+    )
+
+
 def viewer_activity_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per viewer: events, distinct films, mean rating, devices used and active period."""
     return _events(spark, data_dir).groupBy("viewer_id").agg(
@@ -202,6 +214,12 @@ SELECT film_id, count(*) AS events, count(DISTINCT viewer_id) AS viewers, avg(ra
 FROM events GROUP BY film_id
 """
 
+DRIFT_BY_MONTH_SQL = _VALID_EVENTS + """
+SELECT film_id, CAST(date_trunc('month', CAST(rated_at AT TIME ZONE 'UTC' AS DATE)) AS DATE) AS month,
+       count(*) AS events, avg(rating) AS mean_rating
+FROM events GROUP BY 1, 2
+"""
+
 VIEWER_SUMMARY_SQL = _VALID_EVENTS + """
 SELECT viewer_id, count(*) AS events, count(DISTINCT film_id) AS films, avg(rating) AS mean_rating,
        count(DISTINCT device) AS devices, min(rated_at) AS first_rated, max(rated_at) AS last_rated

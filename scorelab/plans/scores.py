@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from scorelab.functions.time import utc_month
 from scorelab.operators import curves
+from scorelab.operators.ordering import running_totals
 from scorelab.session import fresh_dir, read_table
 from scorelab.sources.score_log import clean_scores, labelled_scores, write_scores
 
@@ -138,6 +139,29 @@ def subject_latest_score(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---- the same results stated in SQL (DuckDB, tables as views under their names) -------------
 
 # One row per score_id with the normalised model name; the shared start of every query.
+def calibration_by_bin(labelled: DataFrame, bins: int = 10) -> DataFrame:
+    """Per model and score bin: rows, mean score and observed positive rate.
+
+    Bins divide each model's own rows by score. Equal scores share the bin of their first
+    row, so ties can leave a bin empty. Positions come from running totals over distinct
+    scores, so a model with most of the log is spread over tasks.
+    """
+    counts = curves.score_counts(labelled, GROUP).withColumn("rows", F.col("p") + F.col("n"))
+    placed = running_totals(counts, GROUP, [F.col("threshold").asc()], ["rows"])
+    below = F.col("cum_rows") - F.col("rows")
+    decile = (1 + F.floor(bins * below / F.col("total_rows"))).cast("int")
+    return placed.groupBy("model", decile.alias("decile")).agg(
+        F.sum("rows").alias("rows"),
+        (F.sum(F.col("threshold") * F.col("rows")) / F.sum("rows")).alias("mean_score"),
+        (F.sum("p") / F.sum("rows")).alias("positive_rate"),
+    )
+
+
+def score_calibration_by_bin(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean score against observed positive rate per model and score decile."""
+    return calibration_by_bin(_labelled(spark, data_dir))
+
+
 _CLEAN_SCORES = """
 WITH clean AS (
   SELECT score_id, lower(trim(any_value(model_name))) AS model, any_value(subject_id) AS subject_id,
@@ -247,3 +271,13 @@ SELECT a.model, a.scored_date,
        / nullif(count(*) FILTER (WHERE a.label = 1.0) * count(*) FILTER (WHERE a.label = 0.0), 0)::DOUBLE AS auc
 FROM d a GROUP BY a.model, a.scored_date
 """
+
+CALIBRATION_BY_BIN_SQL = _CLEAN_SCORES + """
+, placed AS (
+  SELECT model, score, label,
+         1 + (10 * (rank() OVER (PARTITION BY model ORDER BY score) - 1)) // count(*) OVER (PARTITION BY model) AS decile
+  FROM labelled
+)
+SELECT model, decile::INT AS decile, count(*) AS rows, avg(score) AS mean_score, avg(label) AS positive_rate
+FROM placed GROUP BY model, decile
+"""
