@@ -1,5 +1,5 @@
-"""Model fitting and scoring with Spark ML: elastic-net logistic regression and random
-forests, plus tables describing the fitted models.
+"""Model fitting and scoring with Spark ML: elastic-net logistic regression, least squares
+and random forests, plus tables describing the fitted models.
 
 Fits run Spark ML's distributed optimisers (tree aggregation over partitions). The
 narrow training table is persisted for the duration of a fit, which reads it many times,
@@ -20,6 +20,7 @@ from pyspark.ml.classification import (
 )
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
+from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -111,6 +112,18 @@ def logreg_loss_history(spark: SparkSession, model: LogisticRegressionModel) ->
     )
 
 
+# ---- linear regression -----------------------------------------------------------------------
+
+
+def linear_fit(train: DataFrame, features: str = "features", label: str = "label") -> LinearRegressionModel:
+    """Least squares with an intercept and no penalty, from one pass of summed products.
+    Columns that depend on each other are allowed; the solver then iterates on those sums."""
+    lr = LinearRegression(
+        featuresCol=features, labelCol=label, solver="normal", regParam=0.0, maxIter=10_000, tol=1e-14
+    )
+    return lr.fit(train.select(label, features))
+
+
 # ---- random forest --------------------------------------------------------------------------
 
 

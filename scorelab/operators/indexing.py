@@ -41,6 +41,21 @@ def index_label(df: DataFrame, col: str, index_col: str = "label") -> DataFrame:
     return indexer.fit(df).transform(df)
 
 
+def attach_indexes(df: DataFrame, vocabularies: DataFrame, stages: Sequence[str], suffix: str = "_indexed") -> DataFrame:
+    """Rows of ``df`` non-null in all ``stages``, with ``<column><suffix>`` for each stage,
+    looked up in ``vocabularies`` (column, value, idx).
+
+    Each lookup is a join on the value's text. Spark broadcasts a vocabulary that it measures
+    as small, and splits the partitions of frequent values of a larger one.
+    """
+    for c in stages:
+        words = vocabularies.where(F.col("column") == c).select(
+            F.col("value").alias("_value"), F.col("idx").alias(c + suffix)
+        )
+        df = df.join(words, F.col(c).cast("string") == F.col("_value"), "inner").drop("_value")
+    return df
+
+
 def chained_vocabularies(
     df: DataFrame, stages: Sequence[str], count_col: str = "count", index_col: str = "idx"
 ) -> DataFrame:

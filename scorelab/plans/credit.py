@@ -8,7 +8,10 @@ fitted and judged by exact held-out AUC.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
+from itertools import product
 
 from pyspark.ml.classification import RandomForestClassificationModel
 from pyspark.sql import DataFrame, SparkSession
@@ -127,14 +130,19 @@ class CreditRun:
         return self.scored.where(F.col("side") == side)
 
 
-def fit_credit_model(applications: DataFrame) -> CreditRun:
-    """Profile by class, index the label over all rows, split by key, fit, score."""
-    profile = class_profile(applications, "creditability", PROFILE_MEANS)
+def model_rows(applications: DataFrame) -> DataFrame:
+    """The forest's input: label indexed over all rows, features, and each row's side."""
     labelled = index_label(applications, "creditability")
-    rows = classify.materialise(keyed_split(
+    return classify.materialise(keyed_split(
         classify.assemble(labelled, schemas.CREDIT_FEATURES), KEY, seed=schemas.SPLIT_SEED,
         train_share=schemas.TRAIN_SHARE,
     ))
+
+
+def fit_credit_model(applications: DataFrame) -> CreditRun:
+    """Profile by class, index the label over all rows, split by key, fit, score."""
+    profile = class_profile(applications, "creditability", PROFILE_MEANS)
+    rows = model_rows(applications)
     model = classify.forest_fit(rows.where(F.col("side") == "train"), seed=schemas.SPLIT_SEED)
     return CreditRun(model, profile, classify.forest_score(model, rows))
 
@@ -189,6 +197,56 @@ def credit_forest_nodes(spark: SparkSession, data_dir: str) -> DataFrame:
     return classify.forest_nodes(spark, model, fresh_dir(spark, "credit_forest"))
 
 
+# ---- choosing the forest's settings ----------------------------------------------------------
+
+TUNING_TREES = [20, 40]
+TUNING_DEPTHS = [3, 6]
+FOLDS = 3
+
+
+def tune_forest(
+    rows: DataFrame, trees: Sequence[int] = TUNING_TREES, depths: Sequence[int] = TUNING_DEPTHS, folds: int = FOLDS
+) -> list[tuple[int, int, float | None, bool, float | None]]:
+    """Compare forests by cross-validation on the training side of ``rows``, then judge the
+    best on the test side, which no choice has seen.
+
+    One (trees, depth, cv_auc, best, test_auc) per setting. ``cv_auc`` is the mean over folds
+    that hold both classes; ties go to fewer trees, then to the smaller depth.
+    """
+    train = rows.where(F.col("side") == "train").withColumn("fold", F.col("bucket") % folds)
+    with classify.persisted(train.select("label", "features", "fold")) as train:
+        judged = []
+        for n, depth in product(trees, depths):
+            for fold in range(folds):
+                model = classify.forest_fit(
+                    train.where(F.col("fold") != fold), trees=n, depth=depth, seed=schemas.SPLIT_SEED
+                )
+                scored = classify.forest_score(model, train.where(F.col("fold") == fold))
+                judged.append(scored.select(
+                    F.lit(n).alias("trees"), F.lit(depth).alias("depth"), "fold", "label",
+                    F.col("probability1").alias("score"),
+                ))
+        setting = ["trees", "depth"]
+        areas = curves.area_under_roc(
+            curves.score_counts(reduce(DataFrame.unionByName, judged), [*setting, "fold"]), [*setting, "fold"]
+        )
+        found = {(r.trees, r.depth): r.auc for r in areas.groupBy(*setting).agg(F.avg("auc").alias("auc")).collect()}
+        best = min(product(trees, depths), key=lambda s: (-(found.get(s) or 0.0), s))
+        model = classify.forest_fit(train, trees=best[0], depth=best[1], seed=schemas.SPLIT_SEED)
+    test = classify.forest_score(model, rows.where(F.col("side") == "test"))
+    counts = curves.score_counts(test.select("label", F.col("probability1").alias("score")), [])
+    unseen = curves.area_under_roc(counts, []).first()
+    return [
+        (*s, found.get(s), s == best, unseen.auc if unseen and s == best else None) for s in product(trees, depths)
+    ]
+
+
+def credit_forest_tuning(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cross-validated AUC of four forest settings, and the best one's AUC on unseen rows."""
+    settings = tune_forest(model_rows(_applications(spark, data_dir)))
+    return spark.createDataFrame(settings, "trees int, depth int, cv_auc double, best boolean, test_auc double")
+
+
 # ---- the same results stated in SQL (DuckDB, tables as views under their names) -------------
 
 # Every line split on commas and stripped; valid lines bound to the 21 fields, with the

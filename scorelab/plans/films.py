@@ -14,9 +14,10 @@ from pyspark.sql import functions as F
 
 from scorelab import schemas
 from scorelab.functions.vectors import features_to_array
-from scorelab.operators.classify import assemble
-from scorelab.operators.indexing import chained_vocabularies, vocabulary
+from scorelab.operators.classify import assemble, linear_fit, materialise
+from scorelab.operators.indexing import attach_indexes, chained_vocabularies, vocabulary
 from scorelab.operators.profile import describe_columns
+from scorelab.operators.split import keyed_split
 from scorelab.session import fresh_dir, read_table
 from scorelab.sources.catalog import catalog_films, clean_catalog, distinct_films, with_genre_tokens
 from scorelab.sources.sinks import data_envelope, write_json_lines, write_table
@@ -55,6 +56,17 @@ def film_column_vocabularies(spark: SparkSession, data_dir: str) -> DataFrame:
     return chained_vocabularies(clean_catalog(_raw(spark, data_dir)), schemas.FILM_INDEX_STAGES)
 
 
+def film_indexed_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every record surviving all eleven stages, with its index in each indexed column."""
+    clean = clean_catalog(_raw(spark, data_dir)).select("film_id", *schemas.FILM_INDEX_STAGES)
+    # Written once, so that eleven lookups neither count again nor guess the size.
+    out = fresh_dir(spark, "film_vocabularies")
+    vocabularies = chained_vocabularies(clean, schemas.FILM_INDEX_STAGES)
+    write_table(vocabularies, out)
+    indexed = attach_indexes(clean, spark.read.schema(vocabularies.schema).parquet(out), schemas.FILM_INDEX_STAGES)
+    return indexed.select("film_id", *[f"{c}_indexed" for c in schemas.FILM_INDEX_STAGES])
+
+
 def indexed_titles(clean: DataFrame) -> DataFrame:
     """Records surviving all eleven stages with ``title_idx``, the movie_title index.
 
@@ -116,6 +128,46 @@ def result_json_export(spark: SparkSession, data_dir: str) -> DataFrame:
     return written
 
 
+# ---- score prediction ------------------------------------------------------------------------
+
+SCORE_PREDICTORS = [c for c in schemas.FILM_NUMERIC_COLUMNS if c != "imdb_score"]
+
+
+def predict_scores(films: DataFrame) -> DataFrame:
+    """Predict imdb_score of held-out films by least squares on the other numeric columns.
+
+    ``films`` has one row per film_id without nulls in numeric columns; a hash of film_id puts
+    70% of them on the training side. Returns film_id, imdb_score and predicted_score of the
+    others, with the error over all of them (``rmse``) and that of always predicting the
+    training mean (``baseline_rmse``) on every row. Without training films there is no
+    function to predict with, so the result is empty.
+    """
+    rows = keyed_split(
+        assemble(films.select("film_id", "imdb_score", *SCORE_PREDICTORS), SCORE_PREDICTORS),
+        ["film_id"], seed=schemas.SPLIT_SEED, train_share=schemas.TRAIN_SHARE,
+    ).select("film_id", "imdb_score", "features", "side")
+    rows = materialise(rows)
+    train, test = rows.where(F.col("side") == "train"), rows.where(F.col("side") == "test")
+    mean = train.agg(F.avg("imdb_score")).first()[0]
+    if mean is None:
+        nothing = F.lit(None).cast("double")
+        return test.limit(0).select(
+            "film_id", "imdb_score", *[nothing.alias(c) for c in ("predicted_score", "rmse", "baseline_rmse")]
+        )
+    model = linear_fit(train, label="imdb_score")
+    predicted = model.transform(test).select("film_id", "imdb_score", F.col("prediction").alias("predicted_score"))
+    errors = predicted.agg(
+        F.sqrt(F.avg((F.col("predicted_score") - F.col("imdb_score")) ** 2)).alias("rmse"),
+        F.sqrt(F.avg((F.lit(mean) - F.col("imdb_score")) ** 2)).alias("baseline_rmse"),
+    ).first()
+    return predicted.withColumns({c: F.lit(errors[c]).cast("double") for c in ("rmse", "baseline_rmse")})
+
+
+def film_score_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predicted scores of held-out catalog films, with the error of the prediction."""
+    return predict_scores(catalog_films(_raw(spark, data_dir)))
+
+
 # ---- catalog reports ------------------------------------------------------------------------
 
 
@@ -235,11 +287,7 @@ SELECT *,
 FROM clean
 """
 
-_STAGES = [
-    "color", "director_facebook_likes", "actor_3_facebook_likes", "actor_2_name",
-    "actor_1_facebook_likes", "director_name", "genres", "actor_1_name", "movie_title",
-    "plot_keywords", "title_year",
-]
+_STAGES = schemas.FILM_INDEX_STAGES
 
 
 def _vocab_union() -> str:
@@ -257,6 +305,16 @@ FROM ({_vocab_union()}) GROUP BY "column", value
 """
 
 _SURVIVORS = " AND ".join(f"{s} IS NOT NULL" for s in _STAGES)
+
+# Each surviving record with the position of its value in every column's vocabulary.
+INDEXED_ROWS_SQL = f"""
+WITH vocabularies AS ({COLUMN_VOCABULARIES_SQL}), src AS (SELECT * FROM film_catalog), {_CLEAN_RECORDS}
+SELECT c.film_id, {', '.join(f'v{k}.idx AS {s}_indexed' for k, s in enumerate(_STAGES))}
+FROM clean c
+{' '.join(f"""JOIN vocabularies v{k} ON v{k}."column" = '{s}' AND v{k}.value = CAST(c.{s} AS VARCHAR)""" for k, s in enumerate(_STAGES))}
+WHERE {_SURVIVORS}
+"""
+
 _TITLE_ALIVE = " AND ".join(f"{s} IS NOT NULL" for s in _STAGES[: _STAGES.index("movie_title") + 1])
 
 _TITLED = "WITH src AS (SELECT * FROM film_catalog), " + _CLEAN_RECORDS + f""",

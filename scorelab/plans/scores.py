@@ -7,7 +7,7 @@ rows with both a label and a score.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from scorelab.functions.time import utc_month
@@ -136,9 +136,6 @@ def subject_latest_score(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-# ---- the same results stated in SQL (DuckDB, tables as views under their names) -------------
-
-# One row per score_id with the normalised model name; the shared start of every query.
 def calibration_by_bin(labelled: DataFrame, bins: int = 10) -> DataFrame:
     """Per model and score bin: rows, mean score and observed positive rate.
 
@@ -162,6 +159,50 @@ def score_calibration_by_bin(spark: SparkSession, data_dir: str) -> DataFrame:
     return calibration_by_bin(_labelled(spark, data_dir))
 
 
+def distribution_shift(scores: DataFrame) -> DataFrame:
+    """Per model and later month, how far its scores lie from those of the model's first year.
+
+    ``scores`` has model, scored_at and a known score. The first UTC calendar year of a model
+    is its baseline. ``shift`` is the largest difference between the shares of both sides at or
+    below any score. Between two scores of a month only the baseline's share grows, so the
+    largest difference lies at a score of the month or just before it.
+    """
+    month = utc_month(F.col("scored_at"))
+    counts = scores.groupBy("model", month.alias("month"), "score").agg(F.count(F.lit(1)).alias("n"))
+    first = counts.groupBy("model").agg(F.year(F.min("month")).alias("_first_year"))
+    counts = counts.join(first, "model").withColumn("_base", F.year("month") == F.col("_first_year"))
+    # One row for the baseline at each score, and one for each later month.
+    at_score = counts.groupBy("model", "score", F.when(~F.col("_base"), F.col("month")).alias("month")).agg(
+        F.sum("n").alias("n"), F.sum(F.when(F.col("_base"), F.col("n")).otherwise(0)).alias("base")
+    )
+    same = Window.partitionBy("model", "score")
+    at_score = at_score.withColumn("_base_here", F.sum("base").over(same))
+    # Nulls sort first: the baseline's row precedes the months' rows of its score.
+    order = [F.col("score").asc(), F.col("month").asc_nulls_first()]
+    later = running_totals(at_score, GROUP, order, ["base"]).where(F.col("month").isNotNull())
+    placed = running_totals(
+        later.withColumnRenamed("total_base", "baseline_rows"), ["model", "month"], [F.col("score").asc()], ["n"]
+    )
+    base_share = F.col("cum_base") / F.col("baseline_rows")
+    base_before = (F.col("cum_base") - F.col("_base_here")) / F.col("baseline_rows")
+    share = F.col("cum_n") / F.col("total_n")
+    before = (F.col("cum_n") - F.col("n")) / F.col("total_n")
+    return placed.groupBy("model", "month").agg(
+        F.first("baseline_rows").cast("bigint").alias("baseline_rows"),
+        F.first("total_n").cast("bigint").alias("rows"),
+        F.max(F.greatest(F.abs(share - base_share), F.abs(before - base_before))).alias("shift"),
+    )
+
+
+def score_distribution_shift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each month's scores have moved from the model's first year."""
+    known = read_table(spark, data_dir, "score_log").where(F.col("score").isNotNull())
+    return distribution_shift(clean_scores(known).select("model", "scored_at", "score"))
+
+
+# ---- the same results stated in SQL (DuckDB, tables as views under their names) -------------
+
+# One row per score_id with the normalised model name; the shared start of every query.
 _CLEAN_SCORES = """
 WITH clean AS (
   SELECT score_id, lower(trim(any_value(model_name))) AS model, any_value(subject_id) AS subject_id,
@@ -181,6 +222,23 @@ points AS (
 )
 """
 
+# Both shares at every score of the model.
+DISTRIBUTION_SHIFT_SQL = """
+WITH clean AS (
+  SELECT lower(trim(any_value(model_name))) AS model, any_value(score) AS score,
+         CAST(date_trunc('month', CAST(any_value(scored_at) AT TIME ZONE 'UTC' AS DATE)) AS DATE) AS month
+  FROM score_log WHERE score IS NOT NULL GROUP BY score_id
+),
+tagged AS (SELECT *, year(month) = min(year(month)) OVER (PARTITION BY model) AS base FROM clean),
+base AS (SELECT model, list(score) AS bs FROM tagged WHERE base GROUP BY model),
+months AS (SELECT model, month, list(score) AS ms FROM tagged WHERE NOT base GROUP BY ALL),
+points AS (SELECT DISTINCT model, score FROM tagged)
+SELECT m.model, m.month, len(any_value(bs)) AS baseline_rows, len(any_value(ms)) AS rows,
+       max(abs(len(list_filter(ms, lambda x: x <= p.score)) / len(ms)
+               - len(list_filter(bs, lambda x: x <= p.score)) / len(bs))) AS shift
+FROM months m JOIN base USING (model) JOIN points p USING (model) GROUP BY m.model, m.month
+"""
+
 ROC_CURVE_SQL = _CLEAN_SCORES + """
 SELECT p.model, p.threshold, p.fp / nullif(t.N, 0)::DOUBLE AS fpr, p.tp / nullif(t.P, 0)::DOUBLE AS tpr
 FROM points p JOIN totals t USING (model)

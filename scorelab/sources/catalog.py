@@ -11,13 +11,26 @@ from scorelab import schemas
 from scorelab.functions.text import first_token, second_token
 
 
-def conform_columns(df: DataFrame, declared: Sequence[str]) -> DataFrame:
-    """Fail, naming the column, when a declared column is missing; otherwise pass ``df``
-    through unchanged."""
-    present = set(df.columns)
-    missing = [c for c in declared if c not in present]
+# Column types that each declared type can take without loss.
+ACCEPTED_TYPES = {
+    "string": {"string"},
+    "int": {"tinyint", "smallint", "int"},
+    "bigint": {"tinyint", "smallint", "int", "bigint"},
+    "double": {"tinyint", "smallint", "int", "float", "double"},
+}
+
+
+def conform_columns(df: DataFrame, declared: Sequence[tuple[str, str]]) -> DataFrame:
+    """Fail, naming the columns, when declared (name, type) columns are missing or have a
+    type that the declared one cannot take; otherwise pass ``df`` through unchanged. Only the
+    schema is read."""
+    present = dict(df.dtypes)
+    missing = [c for c, _ in declared if c not in present]
     if missing:
         raise ValueError(f"film catalog is missing declared column(s): {', '.join(missing)}")
+    wrong = [f"{c} is {present[c]}, not {t}" for c, t in declared if present[c] not in ACCEPTED_TYPES[t]]
+    if wrong:
+        raise ValueError(f"film catalog has column(s) of an incompatible type: {'; '.join(wrong)}")
     return df
 
 
@@ -38,7 +51,7 @@ def zero_fill(col: F.Column, dtype: str) -> F.Column:
 def clean_catalog(raw: DataFrame) -> DataFrame:
     """Catalog records with the string and numeric rules applied, repeated records kept.
     Columns: film_id and the 28 catalog columns in declared order."""
-    conform_columns(raw, ["film_id", *[c for c, _ in schemas.FILM_COLUMNS]])
+    conform_columns(raw, [("film_id", "bigint"), *schemas.FILM_COLUMNS])
     cols = [F.col("film_id")]
     for c, t in schemas.FILM_COLUMNS:
         if t == "string":

@@ -27,7 +27,13 @@ def test_csv_reader_rules(spark):
 def test_conform_columns_names_the_missing_one(spark):
     df = spark.createDataFrame([(1,)], "film_id bigint")
     with pytest.raises(ValueError, match="color"):
-        conform_columns(df, ["film_id", "color"])
+        conform_columns(df, [("film_id", "bigint"), ("color", "string")])
+
+
+def test_conform_columns_names_the_one_of_a_wrong_type(spark):
+    df = spark.createDataFrame([(1, "3", 5)], "film_id int, gross string, budget int")
+    with pytest.raises(ValueError, match="gross is string, not bigint"):
+        conform_columns(df, [("film_id", "bigint"), ("gross", "bigint"), ("budget", "bigint")])
 
 
 def test_clean_string(spark):

@@ -15,7 +15,7 @@ def _lines(spark, texts):
 def test_cell_lines(spark):
     # Made-up lines, several deliberately corrupted, in the delivered layout.
     texts = [
-        "1000025,5,1,1,1,2,1,3,1,1,2",  # the classic sample row: benign
+        "1000025,4,2,1,3,2,1,3,1,1,2",  # benign
         "1000026,5,1,1,1,2,?,3,1,1,4",  # bare nuclei unknown: sentinel, dropped
         "1000027,5,1,?,1,2,1,3,1,1,4",  # '?' elsewhere: malformed
         "1000028, 5 ,1,1,1,2,1,3,1,1,4\r",  # blanks and a carriage return are stripped
@@ -36,7 +36,7 @@ def test_cell_lines(spark):
     assert [r.line_no for r in samples] == [1, 4, 6, 10]
     first = samples[0]
     assert first.clas == 0.0 and first.sample_code == "1000025"
-    assert [first[m] for m in schemas.CELL_MEASURES] == [5, 1, 1, 1, 2, 1, 3, 1, 1]
+    assert [first[m] for m in schemas.CELL_MEASURES] == [4, 2, 1, 3, 2, 1, 3, 1, 1]
     assert [r.clas for r in samples] == [0.0, 1.0, 0.0, 1.0]
     assert samples[1].thickness == 5.0
 
