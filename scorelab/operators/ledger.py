@@ -9,18 +9,21 @@ Each batch is identified by an integer id. Merging batch ``k``:
    and the anti join reads only the periods present in the batch, not the whole history;
 2. writes the remaining rows to ``rows/batch_id=k``, replacing anything an earlier attempt
    of the same batch wrote;
-3. writes one summary per registered delta function to ``<name>/batch_id=k``.
-
-Merging the same batch again rewrites the same files, so a retried or replayed batch
-(a restarted stream, a failed job) changes nothing. Readers combine the per-batch
-summaries with an associative aggregation, so the result does not depend on the order or
-the cut of the batches. Every step is a Spark job over the batch; nothing is gathered on
+3. writes one summary per registered ``Summary`` to ``<name>/batch_id=k``;
+4. merges it into the stored table of that name, which has one row per key: a new version
+   ``<name>_table/version=k`` holds the last version and the summaries since. Reads and merges
+   in order therefore never go back through old batches.
+
+Merging the same batch again rewrites the same files, and a batch that is replayed or has a
+lower id than the last one rebuilds the table from all summaries. As these combine by an
+associative aggregation, the result does not depend on the order or the cut of the batches. Every step is a Spark job over the batch; nothing is gathered on
 the driver.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,6 +33,17 @@ from scorelab.sources.sinks import write_table
 
 BATCH = "batch_id"
 PERIOD = "_period"
+#: Older versions of a table that stay for queries still reading them.
+KEPT_VERSIONS = 2
+
+
+@dataclass(frozen=True)
+class Summary:
+    """``of`` rows gives one row per key; ``merged`` gives the same columns from several
+    such tables put together."""
+
+    of: Callable[[DataFrame], DataFrame]
+    merged: Callable[[DataFrame], DataFrame]
 
 
 class BatchLedger:
@@ -40,7 +54,7 @@ class BatchLedger:
         spark: SparkSession,
         root: str,
         identity: Sequence[str],
-        deltas: Mapping[str, Callable[[DataFrame], DataFrame]],
+        summaries: Mapping[str, Summary],
         period: Callable[[], Column] | None = None,
         *,
         empty: DataFrame,
@@ -50,19 +64,32 @@ class BatchLedger:
         self.empty = empty
         self.root = root.rstrip("/")
         self.identity = list(identity)
-        self.deltas = dict(deltas)
-        self._schemas: dict[str, T.StructType] = {}
+        self.summaries = dict(summaries)
+        self._schemas: dict[str, T.StructType] = {name: s.of(empty).schema for name, s in self.summaries.items()}
+        self._made: dict[str, list[int]] = {name: [] for name in self.summaries}
 
     def _path(self, name: str, batch_id: int | None = None) -> str:
         base = f"{self.root}/{name}"
         return base if batch_id is None else f"{base}/{BATCH}={batch_id}"
 
+    def _locate(self, path: str):
+        """The path's file system and the path as that system takes it."""
+        located = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+        return located.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()), located
+
     def _exists(self, name: str) -> bool:
-        jvm = self.spark.sparkContext._jvm
-        path = jvm.org.apache.hadoop.fs.Path(self._path(name))
-        fs = path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        fs, path = self._locate(self._path(name))
         return fs.exists(path)
 
+    def _version_path(self, name: str, version: int) -> str:
+        return f"{self.root}/{name}_table/version={version}"
+
+    def last_version(self, name: str) -> int | None:
+        """The newest completely written version of a stored table."""
+        fs, pattern = self._locate(f"{self.root}/{name}_table/version=*/_SUCCESS")
+        found = fs.globStatus(pattern) or []
+        return max((int(f.getPath().getParent().getName().partition("=")[2]) for f in found), default=None)
+
     def _read(self, name: str, schema: T.StructType | None = None) -> DataFrame | None:
         if not self._exists(name):
             return None
@@ -92,16 +119,33 @@ class BatchLedger:
         written = self.spark.read.schema(batch.schema).parquet(self._path("rows", batch_id))
         if self.period is not None:
             written = written.drop(PERIOD)
-        for name, summarise in self.deltas.items():
-            delta = summarise(written)
-            self._schemas[name] = delta.schema
-            write_table(delta, self._path(name, batch_id))
+        for name, summary in self.summaries.items():
+            write_table(summary.of(written), self._path(name, batch_id))
+            self._merge_table(name, batch_id)
+
+    def _merge_table(self, name: str, batch_id: int) -> None:
+        last = self.last_version(name)
+        news = self._read(name, self._schemas[name])
+        if last is None or batch_id <= last:
+            version = batch_id if last is None else last
+        else:
+            version = batch_id
+            news = news.where(F.col(BATCH) > last).drop(BATCH).unionByName(self.table(name))
+        write_table(self.summaries[name].merged(news), self._version_path(name, version))
+        made = self._made[name]
+        if version != last:
+            made.append(version)
+        while len(made) > KEPT_VERSIONS:
+            fs, path = self._locate(self._version_path(name, made.pop(0)))
+            fs.delete(path, True)
 
     def rows(self) -> DataFrame | None:
         """Every stored row, with the id of the batch that first brought it."""
         return self._read("rows", self._schemas.get("rows"))
 
-    def delta(self, name: str) -> DataFrame:
-        """All per-batch summaries written under ``name``; none before the first batch."""
-        stored = self._read(name, self._schemas.get(name))
-        return self.deltas[name](self.empty) if stored is None else stored
+    def table(self, name: str) -> DataFrame:
+        """The stored table ``name``, one row per key; empty before the first batch."""
+        last = self.last_version(name)
+        if last is None:
+            return self.summaries[name].of(self.empty)
+        return self.spark.read.schema(self._schemas[name]).parquet(self._version_path(name, last))

@@ -14,8 +14,8 @@ from pyspark.sql import types as T
 
 from scorelab import schemas
 from scorelab.functions.time import utc_hour, utc_month
-from scorelab.operators.ledger import BatchLedger
-from scorelab.sources.ratings import merge_pair_summaries, pair_summaries, valid_events
+from scorelab.operators.ledger import BatchLedger, Summary
+from scorelab.sources.ratings import merge_pair_summaries, pair_summaries, ratings_of_pairs, valid_events
 
 RATING_EVENT_SCHEMA = T.StructType(
     [
@@ -36,6 +36,13 @@ def hourly_summaries(events: DataFrame) -> DataFrame:
     )
 
 
+def merge_hourly_summaries(summaries: DataFrame) -> DataFrame:
+    """Hourly summaries of several batches as one row per film and hour."""
+    return summaries.groupBy("film_id", "hour_start").agg(
+        F.sum("events").cast("bigint").alias("events"), F.sum("rating_sum").alias("rating_sum")
+    )
+
+
 class RatingStore:
     """Current ratings and hourly counts maintained by merging batches of raw events."""
 
@@ -44,7 +51,10 @@ class RatingStore:
             spark,
             root,
             identity=schemas.RATING_EVENT_COLUMNS,
-            deltas={"pairs": pair_summaries, "hourly": hourly_summaries},
+            summaries={
+                "pairs": Summary(pair_summaries, merge_pair_summaries),
+                "hourly": Summary(hourly_summaries, merge_hourly_summaries),
+            },
             period=lambda: utc_month(F.col("rated_at")),
             empty=valid_events(spark.createDataFrame([], RATING_EVENT_SCHEMA)),
         )
@@ -55,11 +65,8 @@ class RatingStore:
 
     def current_ratings(self) -> DataFrame:
         """(viewer_id, film_id, rating, rated_at, ingested_at, n_events)."""
-        return merge_pair_summaries(self.ledger.delta("pairs"))
+        return ratings_of_pairs(self.ledger.table("pairs"))
 
     def hourly_counts(self) -> DataFrame:
         """(film_id, hour_start, events, rating_sum)."""
-        return self.ledger.delta("hourly").groupBy("film_id", "hour_start").agg(
-            F.sum("events").cast("bigint").alias("events"),
-            F.sum("rating_sum").alias("rating_sum"),
-        )
+        return self.ledger.table("hourly")

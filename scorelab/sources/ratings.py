@@ -89,21 +89,23 @@ def pair_summaries(events: DataFrame) -> DataFrame:
 
 
 def merge_pair_summaries(summaries: DataFrame) -> DataFrame:
-    """Combine pair summaries of several batches into the current rating of each pair."""
-    merged = summaries.groupBy("viewer_id", "film_id").agg(
-        F.sum("n").alias("n_events"), F.max("newest").alias("newest")
-    )
-    return merged.select(
+    """Pair summaries of several batches as one row per pair."""
+    return summaries.groupBy("viewer_id", "film_id").agg(F.sum("n").alias("n"), F.max("newest").alias("newest"))
+
+
+def ratings_of_pairs(summaries: DataFrame) -> DataFrame:
+    """The current rating of each pair from its one summary."""
+    return summaries.select(
         "viewer_id",
         "film_id",
         F.col("newest.rating").alias("rating"),
         F.col("newest.rated_at").alias("rated_at"),
         F.col("newest.ingested_at").alias("ingested_at"),
-        F.col("n_events").cast("bigint").alias("n_events"),
+        F.col("n").cast("bigint").alias("n_events"),
     )
 
 
 def current_ratings(events: DataFrame) -> DataFrame:
     """The current rating of every pair from distinct valid events: the newest event wins,
     ``n_events`` counts the pair's events. Independent of event order."""
-    return merge_pair_summaries(pair_summaries(events))
+    return ratings_of_pairs(pair_summaries(events))

@@ -2,7 +2,8 @@
 
 Each micro-batch stores, per (model, UTC scoring date, score), the counts of positive and
 negative labelled rows; rows sharing a score_id count once across batches. The daily AUC
-is computed from the summed counts, so it is exact whatever the batch boundaries.
+is computed from the summed counts, so it is exact whatever the batch boundaries, and written
+to a table at the end of each run.
 """
 
 from __future__ import annotations
@@ -13,8 +14,9 @@ from pyspark.sql import types as T
 
 from scorelab.functions.time import utc_month
 from scorelab.operators import curves
-from scorelab.operators.ledger import BatchLedger
+from scorelab.operators.ledger import BatchLedger, Summary
 from scorelab.sources.score_log import labelled_scores
+from scorelab.sources.sinks import write_table
 
 SCORE_LOG_SCHEMA = T.StructType(
     [
@@ -35,6 +37,11 @@ def daily_score_counts(rows: DataFrame) -> DataFrame:
     return curves.score_counts(labelled_scores(rows), DAY)
 
 
+def merge_daily_counts(counts: DataFrame) -> DataFrame:
+    """Daily counts of several batches as one row per (model, scoring date, score)."""
+    return counts.groupBy(*DAY, "threshold").agg(F.sum("p").alias("p"), F.sum("n").alias("n"))
+
+
 class ScoreStore:
     """Daily per-model score counts maintained by merging batches of the raw score log."""
 
@@ -43,7 +50,7 @@ class ScoreStore:
             spark,
             root,
             identity=["score_id"],
-            deltas={"daily": daily_score_counts},
+            summaries={"daily": Summary(daily_score_counts, merge_daily_counts)},
             period=lambda: utc_month(F.col("scored_at")),
             empty=spark.createDataFrame([], SCORE_LOG_SCHEMA),
         )
@@ -52,11 +59,14 @@ class ScoreStore:
         self.ledger.merge(raw_batch, batch_id)
 
     def daily_auc(self) -> DataFrame:
-        """(model, scored_date, positives, negatives, auc)."""
-        counts = self.ledger.delta("daily").groupBy(*DAY, "threshold").agg(
-            F.sum("p").alias("p"), F.sum("n").alias("n")
-        )
-        return curves.area_under_roc(counts, DAY)
+        """(model, scored_date, positives, negatives, auc) of all batches merged so far."""
+        return curves.area_under_roc(self.ledger.table("daily"), DAY)
+
+    def write_daily_auc(self) -> DataFrame:
+        """Bring the stored table ``daily_auc`` up to date and return it."""
+        path = f"{self.ledger.root}/daily_auc"
+        write_table(self.daily_auc(), path)
+        return self.ledger.spark.read.parquet(path)
 
 
 def score_log_stream(spark: SparkSession, source: str, max_files_per_trigger: int = 16) -> DataFrame:
@@ -82,4 +92,5 @@ def run_score_stream(
         .start()
     )
     query.awaitTermination()
+    store.write_daily_auc()
     return store
