@@ -193,7 +193,8 @@ def fit_quality(
         .withColumn("label", F.lit(-1))
     )
     wanted = staged(chosen.unionByName(pool), "quality_sample")
-    rows = _featurised(docs.join(F.broadcast(wanted), "doc_id")).toPandas()
+    texts = docs.select("doc_id", "text", "source", "lang")
+    rows = _featurised(texts.join(F.broadcast(wanted), "doc_id")).toPandas()
     rows = rows.sort_values("doc_id", kind="stable")
     label = rows["label"].to_numpy()
     if len({*label[label >= 0]}) < 2:

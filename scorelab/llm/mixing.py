@@ -82,8 +82,9 @@ def mix_sources(
     ``copy_no`` (from 1) and ``source_rate``.
 
     Rows equal in id and text get equal counts. Null and empty texts are mixed like others,
-    an empty table stays empty.
+    an empty table stays empty. Columns called ``copy_no`` or ``source_rate`` are replaced.
     """
+    docs = docs.drop("copy_no", "source_rate")
     rates = source_rates(docs, weights, temperature, source_col, text_col)
     steps = F.when(F.col("rate") > 0, poisson_steps(F.col("rate"))).otherwise(F.array(F.lit(1.0)))
     rates = staged(rates.select("_source", F.col("rate").alias("source_rate"), steps.alias("_steps")), "rates")

@@ -132,6 +132,7 @@ def test_co_training_learns_from_few_labels(spark, odd, empty):
     good = lambda: " ".join(f"w{dice.randrange(300)}" for _ in range(80))
     rows = [(i, good() if i % 2 else "SPAM!! " * 60, "en", f"s{i % 3}") for i in range(400)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
+    docs = docs.withColumns({c: F.lit("other") for c in ("label", "content", "quality", "quality_score")})
     labels = docs.where("doc_id < 100").selectExpr("doc_id", "cast(doc_id % 2 as int) as quality")
     model = fit_quality(docs, labels)
     wrong = score_quality(docs, model).where((F.col("quality_score") >= 0.5) != (F.col("doc_id") % 2 == 1))
@@ -149,6 +150,7 @@ def test_mixing_follows_the_weights_and_repeats_itself(spark, odd, empty):
     again = mix_sources(docs, {"a": 1, "b": 1}).select("doc_id", "copy_no")
     assert again.exceptAll(mixed.select("doc_id", "copy_no")).count() == 0
     assert set(mix_sources(odd).columns) == {*odd.columns, "source_rate", "copy_no"}
+    assert mix_sources(mixed, {"a": 1, "b": 1}).columns == mixed.columns
     assert mix_sources(empty).count() == 0
 
 
