@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from scorelab.llm.staging import with_computed
+from scorelab.llm.staging import values, with_computed
 from scorelab.llm.word_index import WordIndex
 
 WINDOW = 10
@@ -167,20 +167,22 @@ def cut(text: str, spans: list[tuple[int, int]]) -> str:
 
 def remove_leaks(docs: DataFrame, benchmark: DataFrame, length: int = WINDOW) -> DataFrame:
     """``docs`` with every word range that matches a window cut out of its text. All rows and
-    columns stay; texts without a match, null ones included, stay as they are."""
+    columns stay; texts without a match, null ones included, stay as they are.
 
-    def start(windows: Windows) -> Callable[[pa.RecordBatch], list[pa.Array]]:
+    All windows are searched in the whole text before anything is cut, so that a cut neither
+    hides nor makes a match.
+    """
+
+    def start() -> Callable[[pa.RecordBatch], list[pa.Array]]:
         def compute(batch: pa.RecordBatch) -> list[pa.Array]:
-            texts = batch.column(batch.schema.get_field_index("text")).to_pylist()
-            _, spans, _ = windows.find(_lowered(batch))
-            for k, found in spans.items():
-                texts[k] = cut(texts[k], found)
-            return [pa.array(texts, pa.string())]
+            spans = values(batch, "hits")
+            return [pa.array([cut(t, s) if s else t for t, s in zip(values(batch, "text"), spans)], pa.string())]
 
         return compute
 
-    columns = docs.columns
-    for windows in window_blocks(benchmark, length):
-        others = [c for c in columns if c != "text"]
-        docs = with_computed(docs, "text string", lambda w=windows: start(w), others).select(*columns)
-    return docs
+    # Numbered names keep the documents' own columns apart from those of the search.
+    names = {c: f"_{k}" for k, c in enumerate(docs.columns) if c != "text"}
+    others = list(names.values())
+    found = find_leaks(docs.withColumnsRenamed(names), benchmark, [*others, "text"], length)
+    cleaned = with_computed(found, "text string", start, others)
+    return cleaned.select(*(F.col(names.get(c, c)).alias(c) for c in docs.columns))

@@ -71,6 +71,21 @@ def test_leaks_are_cut_and_odd_rows_stay(spark, odd, empty):
     assert remove_leaks(empty, items).count() == 0
 
 
+def test_leaks_are_cut_alike_however_the_benchmark_is_split(spark, monkeypatch):
+    passage = [f"w{k}" for k in range(60)]
+    items = [(k, " ".join(passage[a : a + 16])) for k, a in enumerate(range(0, 45, 4))]
+    items.append((99, " ".join(passage[28:31])))  # a short item from the middle of longer ones
+    benchmark = spark.createDataFrame(items, "item_id long, text string")
+    rows = [(1, " ".join(["before", *passage, "after"]), "x"), (2, None, "y"), (3, "none of it", "z")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, hits string")
+    monkeypatch.setattr("scorelab.llm.decontamination.BLOCK_BYTES", 200)
+    cut = remove_leaks(docs, benchmark)
+    assert cut.columns == docs.columns
+    assert {r.doc_id: (r.text and r.text.split(), r.hits) for r in cut.collect()} == {
+        1: (["before", "after"], "x"), 2: (None, "y"), 3: (["none", "of", "it"], "z"),
+    }
+
+
 def test_near_duplicates_match_all_pairs(spark, odd, empty):
     dice = random.Random(5)
     texts = []
