@@ -20,6 +20,9 @@ from pyspark.sql import functions as F
 PIVOTS = 256
 PREFIX = 96
 SHARD_ROWS = 20_000
+#: Of each shard's distinct vectors, the part compared exactly. In a full shard of unclustered
+#: vectors, the hardest case, a fifth holds some 96% of the true neighbours, a tenth only 90%.
+SHARE = 0.2
 LEAST_SHARDS = 16
 QUERY_ROWS = 4096
 _FOUND = "query_id long, vec_id long, score double"
@@ -101,7 +104,7 @@ def usable(embedding: str = "embedding") -> Column:
 
 
 def nearest_vectors(
-    vectors: DataFrame, is_query: Column, nearest: int = 20, share: float = 0.1
+    vectors: DataFrame, is_query: Column, nearest: int = 20, share: float = SHARE
 ) -> DataFrame:
     """For each row of ``vectors`` (vec_id, embedding) that is a query, its ``nearest`` other
     rows by inner product: query_id, rank (from 1), vec_id and score.

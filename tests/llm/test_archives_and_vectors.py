@@ -5,6 +5,8 @@ from __future__ import annotations
 from hashlib import sha256
 
 import numpy as np
+import pyarrow as pa
+import pytest
 from pyspark.sql import functions as F
 
 from scorelab.llm.captures import archive_pages
@@ -31,7 +33,8 @@ def test_archives_return_every_page_and_find_urls(spark):
     assert archive_pages(pages.limit(0)).read_all().count() == 0
 
 
-def test_nearest_vectors_reach_the_true_ones(spark):
+def test_nearest_vectors_reach_the_true_ones(spark, monkeypatch):
+    monkeypatch.setattr("scorelab.llm.permutation_index.LEAST_SHARDS", 1)  # so that the index selects
     dice = np.random.default_rng(2)
     data = dice.normal(size=(3000, 16)).astype(np.float32)
     data[100:900] = data[100]  # many copies of one vector
@@ -52,3 +55,23 @@ def test_nearest_vectors_reach_the_true_ones(spark):
         assert all(abs(scores[v] - s) < 1e-12 for v, s in near.values())
     assert hits >= 0.9 * 20 * len(got)
     assert nearest_vectors(vectors.limit(0), F.lit(True)).count() == 0
+
+
+@pytest.mark.parametrize("centres", [0, 200])
+def test_full_shards_find_nearly_all_neighbours(spark, monkeypatch, centres):
+    monkeypatch.setattr("scorelab.llm.permutation_index.LEAST_SHARDS", 1)
+    dice, size = np.random.default_rng(4), 20_000
+    data = dice.normal(size=(size, 64))
+    if centres:
+        data = 0.5 * data + dice.normal(size=(centres, 64))[dice.integers(0, centres, size)]
+    data /= np.linalg.norm(data, axis=1, keepdims=True)
+    lists = pa.FixedSizeListArray.from_arrays(pa.array(data.ravel()), 64).cast(pa.list_(pa.float64()))
+    vectors = spark.createDataFrame(pa.table({"vec_id": np.arange(size), "embedding": lists}))
+    found = nearest_vectors(vectors, F.col("vec_id") % 200 == 0).select("query_id", "vec_id").collect()
+    asked = np.arange(0, size, 200)
+    scores = data[asked] @ data.T
+    scores[np.arange(len(asked)), asked] = -np.inf
+    best = np.argpartition(-scores, 20, axis=1)[:, :20]
+    true = {(int(q), int(v)) for q, near in zip(asked, best) for v in near}
+    assert len(found) == len(true)
+    assert len(true & {tuple(r) for r in found}) >= 0.95 * len(true)
