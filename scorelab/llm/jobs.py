@@ -9,7 +9,9 @@ from scorelab.llm.captures import archive_pages
 from scorelab.llm.class_model import fit_class_model, score_texts
 from scorelab.llm.cotraining import fit_quality, score_quality
 from scorelab.llm.decontamination import find_leaks, hit_words
+from scorelab.llm.digest_index import DigestIndex, newest_first, text_digests
 from scorelab.llm.extraction import extract_main_text
+from scorelab.llm.filter_audit import audit_filters
 from scorelab.llm.mixing import mix_sources
 from scorelab.llm.near_duplicates import near_duplicate_groups
 from scorelab.llm.permutation_index import nearest_vectors
@@ -138,3 +140,19 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     group is kept."""
     found = near_duplicate_groups(read_table(spark, data_dir, "documents"), width=4)
     return found.withColumn("kept", F.col("doc_id") == F.col("component_id"))
+
+
+def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What five text filters remove from each language, in every order."""
+    return audit_filters(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels"))
+
+
+def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The document that stands for each text, by an index filled newest documents first."""
+    docs = read_table(spark, data_dir, "documents")
+    index = DigestIndex(spark, fresh_dir(spark, "digest_index"), docs.count())
+    digests = text_digests(docs)
+    for delivery in newest_first(digests, 2):
+        index.add(delivery)
+    found = index.resolve(digests)
+    return found.select("doc_id", "keep_id", "group_size", "kept", F.lower(F.hex("digest")).alias("text_sha256"))
