@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from scorelab.llm.staging import staged, values, with_computed
+from scorelab.llm.staging import python_column, staged, with_computed
 
 SOURCE_SLOTS, LANG_SLOTS = 32, 8
 _WORD = re.compile(r"\S+")
@@ -150,12 +150,12 @@ def co_train(
     return QualityModel(*views, newton(both, labels[judge], 0.1))
 
 
-def _features(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
-    """The content and metadata features of a batch's documents."""
+def _features(text: pa.Array, source: pa.Array, lang: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The content and metadata features of some documents."""
     content, metadata = [], []
-    for text, source, lang in zip(values(batch, "text"), values(batch, "source"), values(batch, "lang")):
-        content.append(content_features(text))
-        metadata.append(metadata_features(source, lang, len(text or "")))
+    for x, s, g in zip(text, source, lang):
+        content.append(content_features(x.as_py()))
+        metadata.append(metadata_features(s.as_py(), g.as_py(), len(x.as_py() or "")))
     return np.array(content), np.array(metadata)
 
 
@@ -163,7 +163,8 @@ def _featurised(docs: DataFrame) -> DataFrame:
     """doc_id, label and both views' features."""
 
     def features(batch: pa.RecordBatch) -> list[pa.Array]:
-        return [pa.array(list(x), pa.list_(pa.float64())) for x in _features(batch)]
+        inputs = (batch.column(batch.schema.get_field_index(c)) for c in ("text", "source", "lang"))
+        return [pa.array(list(x), pa.list_(pa.float64())) for x in _features(*inputs)]
 
     added = "content array<double>, metadata array<double>"
     return with_computed(docs, added, lambda: features, ["doc_id", "label"])
@@ -218,9 +219,9 @@ def score_quality(docs: DataFrame, model: QualityModel | None) -> DataFrame:
     if model is None:
         return docs.withColumn("quality_score", F.lit(1.0))
 
-    def score(batch: pa.RecordBatch) -> list[pa.Array]:
-        if not batch.num_rows:
-            return [pa.array([], pa.float64())]
-        return [pa.array(model.probability(*_features(batch)), pa.float64())]
+    def score(*inputs: pa.Array) -> pa.Array:
+        if not len(inputs[0]):
+            return pa.array([], pa.float64())
+        return pa.array(model.probability(*_features(*inputs)), pa.float64())
 
-    return with_computed(docs, "quality_score double", lambda: score)
+    return docs.withColumn("quality_score", python_column(lambda: score, "double", "text", "source", "lang"))

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import re
 from collections import defaultdict
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -18,14 +18,14 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from scorelab.llm.staging import values, with_computed
+from scorelab.llm.staging import python_column, staged
 from scorelab.llm.word_index import WordIndex
 
 WINDOW = 10
 BLOCK_BYTES = 8 << 20
 #: Lower-cased UTF-8: letters a-z, digits and everything beyond ASCII.
 _WORD = re.compile(rb"[0-9a-z\x80-\xff]+")
-_ADDED = "n_words long, hits array<array<int>>, item_ids array<long>"
+_FOUND = "n_words long, hits array<array<int>>, item_ids array<long>"
 
 
 @dataclass(frozen=True)
@@ -108,9 +108,34 @@ def window_blocks(benchmark: DataFrame, length: int = WINDOW) -> Iterator[Window
         yield Windows.of([tuple(r) for r in rows], length)
 
 
-def _lowered(batch: pa.RecordBatch) -> list[bytes]:
-    texts = batch.column(batch.schema.get_field_index("text"))
-    return [(x.as_py() or "").encode().lower() for x in texts]
+def _search(windows: Windows) -> Column:
+    """What :meth:`Windows.find` gives for each text, as one struct."""
+
+    def find(texts: pa.Array) -> pa.Array:
+        sizes, spans, items = windows.find([(x.as_py() or "").encode().lower() for x in texts])
+        every = range(len(sizes))
+        found = [
+            pa.array(sizes, pa.int64()),
+            pa.array([spans.get(k, []) for k in every], pa.list_(pa.list_(pa.int32()))),
+            pa.array([sorted(items.get(k, ())) for k in every], pa.list_(pa.int64())),
+        ]
+        return pa.StructArray.from_arrays(found, ["n_words", "hits", "item_ids"])
+
+    return python_column(lambda: find, _FOUND, "text")
+
+
+def joined_ranges(ranges: Column | str) -> Column:
+    """Word ranges in order, with those that touch or overlap made one."""
+
+    def add(done: Column, span: Column) -> Column:
+        last = F.get(done, F.size(done) - 1)
+        longer = F.array(F.get(last, 0), F.greatest(F.get(last, 1), F.get(span, 1)))
+        touches = F.get(span, 0) <= F.get(last, 1)
+        return F.when(touches, F.concat(F.slice(done, F.lit(1), F.size(done) - 1), F.array(longer))).otherwise(
+            F.concat(done, F.array(span))
+        )
+
+    return F.aggregate(F.array_sort(ranges), F.array().cast("array<array<int>>"), add)
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, keep: list[str], length: int = WINDOW) -> DataFrame:
@@ -120,32 +145,34 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, keep: list[str], length: i
     ``docs`` has ``text``, ``benchmark`` has ``item_id`` and ``text``. An item shorter than a
     window is one window by itself. Null and empty texts have no words and no hits; an item
     without an id is found but not listed.
-    """
 
-    def search(windows: Windows, again: bool) -> Callable[[pa.RecordBatch], list[pa.Array]]:
-        def compute(batch: pa.RecordBatch) -> list[pa.Array]:
-            sizes, spans, items = windows.find(_lowered(batch))
-            if again:
-                earlier = [batch.column(batch.schema.get_field_index(c)) for c in ("_hits", "_item_ids")]
-                for k in range(len(sizes)):
-                    spans[k] = merged(spans.get(k, []) + [tuple(x) for x in earlier[0][k].as_py()])
-                    items[k] = {*items.get(k, ()), *earlier[1][k].as_py()}
-            every = range(len(sizes))
-            return [
-                pa.array(sizes, pa.int64()),
-                pa.array([spans.get(k, []) for k in every], pa.list_(pa.list_(pa.int32()))),
-                pa.array([sorted(items.get(k, ())) for k in every], pa.list_(pa.int64())),
-            ]
-
-        return compute
-
-    kept = list(dict.fromkeys([*keep, "text"]))
-    found = docs.select(*kept)
-    for k, windows in enumerate(window_blocks(benchmark, length)):
-        if k:
-            found = found.withColumnsRenamed({"hits": "_hits", "item_ids": "_item_ids"})
-        found = with_computed(found, _ADDED, lambda w=windows, k=k: search(w, k > 0), kept)
-    return found.select(*keep, "n_words", "hits", "item_ids")
+    A large benchmark comes in blocks. Each has a pass over the texts of its own, which writes
+    down the rows it hits, so a task never holds more than one block.
+    """
+    blocks = window_blocks(benchmark, length)
+    windows, following = next(blocks), next(blocks, None)
+    if following is None:
+        found = docs.withColumn("_found", _search(windows))
+        return found.select(*keep, "_found.n_words", "_found.hits", "_found.item_ids")
+    rows = staged(docs.withColumn("_row", F.monotonically_increasing_id()), "searched")
+    first = staged(rows.select("_row", _search(windows).alias("f")).select("_row", "f.*"), "leaks")
+    hits = first.where(F.size("hits") > 0)
+    while following is not None:
+        more = rows.select("_row", _search(following).alias("f")).select("_row", "f.*").where(F.size("hits") > 0)
+        hits = hits.unionByName(staged(more, "leaks"))
+        following = next(blocks, None)
+    # A row has at most one entry per block.
+    merged_hits = hits.groupBy("_row").agg(
+        joined_ranges(F.flatten(F.collect_list("hits"))).alias("hits"),
+        F.array_sort(F.array_distinct(F.flatten(F.collect_list("item_ids")))).alias("item_ids"),
+    )
+    found = first.select("_row", "n_words").join(merged_hits, "_row", "left").select(
+        "_row",
+        "n_words",
+        F.coalesce("hits", F.array().cast("array<array<int>>")).alias("hits"),
+        F.coalesce("item_ids", F.array().cast("array<long>")).alias("item_ids"),
+    )
+    return rows.join(found, "_row").select(*keep, "n_words", "hits", "item_ids")
 
 
 def hit_words(hits: str = "hits") -> Column:
@@ -173,16 +200,14 @@ def remove_leaks(docs: DataFrame, benchmark: DataFrame, length: int = WINDOW) ->
     hides nor makes a match.
     """
 
-    def start() -> Callable[[pa.RecordBatch], list[pa.Array]]:
-        def compute(batch: pa.RecordBatch) -> list[pa.Array]:
-            spans = values(batch, "hits")
-            return [pa.array([cut(t, s) if s else t for t, s in zip(values(batch, "text"), spans)], pa.string())]
-
-        return compute
+    def cut_all(texts: pa.Array, hits: pa.Array) -> pa.Array:
+        return pa.array([t.as_py() and cut(t.as_py(), s.as_py()) for t, s in zip(texts, hits)], pa.string())
 
     # Numbered names keep the documents' own columns apart from those of the search.
     names = {c: f"_{k}" for k, c in enumerate(docs.columns) if c != "text"}
-    others = list(names.values())
-    found = find_leaks(docs.withColumnsRenamed(names), benchmark, [*others, "text"], length)
-    cleaned = with_computed(found, "text string", start, others)
-    return cleaned.select(*(F.col(names.get(c, c)).alias(c) for c in docs.columns))
+    found = find_leaks(docs.withColumnsRenamed(names), benchmark, [*names.values(), "text"], length)
+    # Only texts with a match go to Python and back.
+    hit = F.size("hits") > 0
+    found = found.withColumn("_cut", python_column(lambda: cut_all, "string", F.when(hit, F.col("text")), "hits"))
+    found = found.withColumn("text", F.when(hit, F.col("_cut")).otherwise(F.col("text")))
+    return found.select(*(F.col(names.get(c, c)).alias(c) for c in docs.columns))

@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 
 from scorelab.llm.staging import staged
 
-LEAST_BUCKETS = 32
 TEXTS_PER_BUCKET = 4_000_000
 #: Groups with more rows than this, and than this share of all rows, are joined by broadcast:
 #: at most 100,000 digests can be that frequent.
@@ -57,7 +56,8 @@ class DigestIndex:
 
     def __init__(self, spark: SparkSession, path: str, expected_texts: int = 0):
         self.spark, self.path = spark, path
-        self.buckets = max(LEAST_BUCKETS, expected_texts // TEXTS_PER_BUCKET)
+        # As many buckets as shuffles have partitions: a task then writes one file, not many.
+        self.buckets = max(int(spark.conf.get("spark.sql.shuffle.partitions")), expected_texts // TEXTS_PER_BUCKET)
         self.table = f"digest_index_{uuid.uuid5(uuid.NAMESPACE_URL, path).hex}"
         spark.sql(
             f"CREATE TABLE IF NOT EXISTS {self.table} (digest BINARY, doc_id BIGINT) USING parquet "

@@ -5,7 +5,8 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator, Sequence
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql.functions import ArrowUDFType, arrow_udf
 from pyspark.sql.types import StructType
 
 from scorelab.session import fresh_dir
@@ -47,6 +48,21 @@ def with_computed(
     return df.mapInArrow(run, ", ".join([*(f"`{c}` {kinds[c]}" for c in kept), added]))
 
 
+def python_column(start: Callable[[], Callable[..., pa.Array]], kind: str, *inputs: str | Column) -> Column:
+    """A column that Python computes from ``inputs``. Unlike :func:`with_computed`, only they
+    are sent to Python, and only the result comes back.
+
+    ``start`` runs once in each task and returns the function of the inputs' Arrow arrays.
+    """
+
+    def run(batches: Iterator) -> Iterator[pa.Array]:
+        compute = start()
+        for columns in batches:
+            yield compute(*columns) if isinstance(columns, tuple) else compute(columns)
+
+    return arrow_udf(run, kind, ArrowUDFType.SCALAR_ITER)(*inputs)
+
+
 def values(batch: pa.RecordBatch, column: str) -> Iterator:
     """A column's values as Python objects, made one at a time."""
     return (x.as_py() for x in batch.column(batch.schema.get_field_index(column)))
