@@ -28,12 +28,25 @@ def keep_good(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     return score_quality(docs, model).where("quality_score >= 0.5").select(*docs.columns)
 
 
+def told_apart(docs: DataFrame) -> DataFrame:
+    """``docs`` with ``_key``, which no two rows share: the id, or for rows whose id is missing
+    or repeated a number beyond all ids."""
+    unclear = docs.groupBy("doc_id").count().where("doc_id is null or count > 1").select("doc_id")
+    unclear = staged(unclear, "unclear_ids")
+    if not unclear.limit(1).count():
+        return docs.withColumn("_key", F.col("doc_id"))
+    same = docs["doc_id"].eqNullSafe(unclear["doc_id"])
+    numbered = docs.join(unclear, same, "left_semi").withColumn("_key", F.lit(1 << 62) + F.monotonically_increasing_id())
+    return docs.join(unclear, same, "left_anti").withColumn("_key", F.col("doc_id")).unionByName(staged(numbered, "unclear"))
+
+
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """One document, that with the smallest id, of each group of near duplicates on
-    five-word shingles."""
-    groups = near_duplicate_groups(docs)
-    surplus = groups.where("doc_id <> component_id").select("doc_id")
-    return docs.join(surplus, "doc_id", "left_anti").select(*docs.columns)
+    """One document of each group of near duplicates on five-word shingles: that with the
+    smallest id, or one without an id of its own if there is no other."""
+    rows = told_apart(docs)
+    groups = near_duplicate_groups(rows.select(F.col("_key").alias("doc_id"), "text"))
+    surplus = groups.where("doc_id <> component_id").select(F.col("doc_id").alias("_key"))
+    return rows.join(surplus, "_key", "left_anti").select(*docs.columns)
 
 
 def cut_test_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
