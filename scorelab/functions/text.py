@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 # A finite decimal number: optional sign, digits with an optional fraction, or a bare fraction.
 # No exponent, no NaN or Infinity, no thousands separators.
-DECIMAL_NUMBER = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
+DECIMAL_NUMBER = r"\A[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
 
 # Characters stripped from both ends of every delivered field: blanks, tabs and line ends.
 FIELD_BLANKS = " \t\r\n"
@@ -21,8 +21,9 @@ def strip_fields(line: Column, sep: str = ",") -> Column:
 
 
 def is_decimal_number(field: Column) -> Column:
-    """True when the text is a finite decimal number such as ``3``, ``3.0`` or ``-.5``."""
-    return field.rlike(DECIMAL_NUMBER)
+    """True when the text is a finite decimal number such as ``3``, ``3.0`` or ``-.5``. A number
+    too large for a double is not."""
+    return field.rlike(DECIMAL_NUMBER) & (F.abs(field.try_cast("double")) < float("inf"))
 
 
 def _tokens(col: Column, sep: str) -> Column:

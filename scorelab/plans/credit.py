@@ -14,12 +14,14 @@ from functools import reduce
 from itertools import product
 
 from pyspark.ml.classification import RandomForestClassificationModel
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scorelab import schemas
 from scorelab.operators import classify, curves
 from scorelab.operators.indexing import index_label, vocabulary
+from scorelab.operators.ordering import ordered_index
 from scorelab.operators.profile import class_profile, describe_columns
 from scorelab.operators.split import keyed_split
 from scorelab.session import fresh_dir, read_table
@@ -97,10 +99,9 @@ def credit_keyed_split(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # How creditable and non-creditable applicants differ, over the view of parsed applications.
-CLASS_PROFILE_QUERY = """
-SELECT creditability, avg(balance) AS avgbalance, avg(amount) AS avgamt, avg(duration) AS avgdur
-FROM credit GROUP BY creditability
-"""
+CLASS_PROFILE_QUERY = "SELECT creditability, {} FROM credit GROUP BY creditability".format(
+    ", ".join(f"avg({column}) AS {name}" for name, column in PROFILE_MEANS.items())
+)
 
 
 def credit_class_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -247,6 +248,42 @@ def credit_forest_tuning(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.createDataFrame(settings, "trees int, depth int, cv_auc double, best boolean, test_auc double")
 
 
+# ---- which features the forest relies on -------------------------------------------------------
+
+
+def feature_importance(run: CreditRun) -> DataFrame:
+    """Held-out AUC before and after each feature's values are dealt out anew.
+
+    The test rows are put in a random order, and each gets a value from the row after it. One
+    such neighbour serves all features, as only one of them is exchanged at a time.
+    """
+    names = schemas.CREDIT_FEATURES
+    test = run.side("test")
+    drawn = F.xxhash64(F.lit(schemas.SPLIT_SEED), *KEY)
+    rows = classify.materialise(
+        ordered_index(test.select(*KEY, "label", vector_to_array("features").alias("own")), [], [drawn, *KEY], "at")
+    )
+    n = rows.count()
+    after = rows.select(((F.col("at") + n - 1) % n).alias("at"), F.col("own").alias("other"))
+    exchanged = F.transform("own", lambda x, i: F.when(i == F.col("feature"), F.get("other", i)).otherwise(x))
+    shuffled = rows.join(after, "at").select("label", "own", "other", F.explode(F.sequence(F.lit(0), F.lit(len(names) - 1))).alias("feature"))
+    shuffled = shuffled.select("label", "feature", array_to_vector(exchanged).alias("features"))
+    areas = curves.area_under_roc(
+        curves.score_counts(classify.forest_score(run.model, shuffled), ["feature"], "label", "probability1"), ["feature"]
+    )
+    whole = curves.area_under_roc(curves.score_counts(test, [], "label", "probability1"), []).first()
+    auc = F.lit(whole and whole.auc).cast("double")
+    every = test.sparkSession.createDataFrame(list(enumerate(names)), "feature int, name string")
+    return every.join(areas, "feature", "left").select(
+        F.col("name").alias("feature"), auc.alias("auc"), F.col("auc").alias("shuffled_auc"), (auc - F.col("auc")).alias("auc_drop")
+    )
+
+
+def credit_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The loss of held-out AUC when one applicant feature is shuffled."""
+    return feature_importance(_run(spark, data_dir))
+
+
 # ---- the same results stated in SQL (DuckDB, tables as views under their names) -------------
 
 # Every line split on commas and stripped; valid lines bound to the 21 fields, with the

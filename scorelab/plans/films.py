@@ -228,6 +228,56 @@ def duplicate_title_report(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+# ---- what was known before a film's release ---------------------------------------------------
+
+ACTORS = ["actor_1_name", "actor_2_name", "actor_3_name"]
+
+
+def track_record(films: DataFrame) -> DataFrame:
+    """Per film, the number and mean score of the earlier films of its director, and of those
+    that share an actor with it.
+
+    Earlier films are counted per set of names and year, so a busy name is a few rows. With the
+    actors x and y, the films of x and those of y count the films of both twice; so the sets of
+    one and of three names are added and those of two taken away.
+    """
+    names = F.array_sort(F.array_distinct(F.filter(F.transform(F.array(*ACTORS), lambda n: F.trim(n)), lambda n: n != "")))
+    one = F.transform("cast", lambda n: F.array(n))
+    two = F.flatten(F.transform("cast", lambda a: F.transform(F.filter("cast", lambda b: b > a), lambda b: F.array(a, b))))
+    three = F.filter(F.array("cast"), lambda c: F.size(c) == 3)
+    director = F.filter(F.array(F.array(F.trim("director_name"))), lambda n: n[0] != "")
+    sets = films.where("title_year <> 0").withColumn("cast", names).select(
+        "film_id", "title_year", "imdb_score",
+        F.explode(F.array(
+            F.struct(F.lit("director").alias("role"), director.alias("sets")),
+            F.struct(F.lit("cast").alias("role"), F.concat(one, two, three).alias("sets")),
+        )).alias("s"),
+    ).select("film_id", "title_year", "imdb_score", "s.role", F.explode("s.sets").alias("names"))
+    sets = materialise(sets)
+    before = Window.partitionBy("role", "names").orderBy("title_year").rangeBetween(Window.unboundedPreceding, -1)
+    years = sets.groupBy("role", "names", "title_year").agg(
+        F.count(F.lit(1)).alias("n"), F.sum("imdb_score").alias("total")
+    )
+    years = years.select("role", "names", "title_year", F.sum("n").over(before).alias("n"), F.sum("total").over(before).alias("total"))
+    sign = F.when(F.size("names") == 2, -1).otherwise(1)
+    found = sets.join(years.where("n > 0"), ["role", "names", "title_year"]).groupBy("film_id").agg(*[
+        F.sum(F.when(F.col("role") == role, sign * F.col(c))).alias(f"{role}_{c}") for role in ("director", "cast") for c in ("n", "total")
+    ])
+    return films.select("film_id").join(found, "film_id", "left").select("film_id", *[
+        column
+        for role in ("director", "cast")
+        for column in (
+            F.coalesce(F.col(f"{role}_n"), F.lit(0)).cast("long").alias(f"{role}_films"),
+            F.try_divide(F.col(f"{role}_total"), F.col(f"{role}_n")).alias(f"{role}_score"),
+        )
+    ])
+
+
+def film_track_record(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the earlier films of each film's director and cast scored."""
+    return track_record(catalog_films(_raw(spark, data_dir)))
+
+
 # ---- the same results stated in SQL (DuckDB, tables as views under their names) -------------
 
 _DISTINCT_FILMS = """
@@ -367,3 +417,19 @@ SELECT CAST(row_number() OVER (ORDER BY imdb_score DESC, movie_title, film_id) A
        film_id, movie_title, imdb_score
 FROM films ORDER BY imdb_score DESC, movie_title, film_id LIMIT 20
 """
+
+# Every film beside all earlier ones with its director or one of its actors.
+TRACK_RECORD_SQL = """
+WITH raw AS (SELECT DISTINCT ON (film_id) * FROM film_catalog),
+named AS (
+  SELECT film_id, coalesce(title_year, 0) AS y, coalesce(imdb_score, 0) AS s,
+         nullif(nullif(trim(director_name, ' '), ''), 'false') AS d,
+         list_filter(list_transform([actor_1_name, actor_2_name, actor_3_name], lambda n: nullif(trim(n, ' '), 'false')), lambda n: n <> '') AS c
+  FROM raw
+)
+SELECT a.film_id,
+       count(b.film_id) FILTER (WHERE a.d = b.d) AS director_films, avg(b.s) FILTER (WHERE a.d = b.d) AS director_score,
+       count(b.film_id) FILTER (WHERE list_has_any(a.c, b.c)) AS cast_films, avg(b.s) FILTER (WHERE list_has_any(a.c, b.c)) AS cast_score
+FROM named a LEFT JOIN named b ON b.y < a.y AND b.y <> 0 AND (a.d = b.d OR list_has_any(a.c, b.c))
+GROUP BY a.film_id
+"""

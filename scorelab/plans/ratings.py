@@ -57,7 +57,7 @@ def film_ratings_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def film_ratings_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current rating of every (viewer, film) pair, merged into a stored table."""
-    store = RatingStore(spark, fresh_dir(spark, "rating_store"))
+    store = RatingStore(spark, fresh_dir(spark, "rating_store"), ["current_ratings"])
     store.merge(_raw(spark, data_dir), 0)
     return store.current_ratings()
 
@@ -241,3 +241,14 @@ SELECT viewer_id, film_id, rating, b::INTEGER AS bucket, CASE WHEN b < 7000 THEN
 FROM (SELECT *, CAST(('0x' || substr(md5('5043:' || CAST(viewer_id AS VARCHAR) || ':' || CAST(film_id AS VARCHAR)), 1, 8))
                      AS UBIGINT) % 10000 AS b FROM current)
 """
+
+ACTIVE_PERIODS_SQL = _VALID_EVENTS + """,
+placed AS (
+  SELECT viewer_id, rated_at,
+         CASE WHEN epoch_us(rated_at) - epoch_us(lag(rated_at) OVER w) <= 90 * 86400000000 THEN 0 ELSE 1 END AS begins
+  FROM valid WINDOW w AS (PARTITION BY viewer_id ORDER BY rated_at)
+),
+numbered AS (SELECT *, sum(begins) OVER (PARTITION BY viewer_id ORDER BY rated_at) AS period FROM placed)
+SELECT viewer_id, min(rated_at) AS started_at, max(rated_at) AS ended_at, count(*) AS events
+FROM numbered GROUP BY viewer_id, period
+"""

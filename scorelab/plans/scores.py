@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 
 from scorelab.functions.time import utc_month
 from scorelab.operators import curves
+from scorelab.operators.calibration import calibrated_values, monotone_fit
+from scorelab.operators.classify import materialise
 from scorelab.operators.ordering import running_totals
 from scorelab.session import fresh_dir, read_table
 from scorelab.sources.score_log import clean_scores, labelled_scores, write_scores
@@ -200,6 +202,65 @@ def score_distribution_shift(spark: SparkSession, data_dir: str) -> DataFrame:
     return distribution_shift(clean_scores(known).select("model", "scored_at", "score"))
 
 
+def calibrated_risk_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every logged score with the probability that its model's labels so far give it."""
+    known = read_table(spark, data_dir, "score_log").where(F.col("score").isNotNull())
+    scores = clean_scores(known).select("score_id", "model", "subject_id", "score", "label")
+    steps = materialise(monotone_fit(curves.score_counts(scores, GROUP), GROUP))
+    values = materialise(calibrated_values(scores, steps, GROUP))
+    return scores.join(values, ["model", "score"]).select("score_id", "model", "subject_id", "score", "calibrated")
+
+
+def compare_models(labelled: DataFrame) -> DataFrame:
+    """Difference in AUC of every two models with a 95% interval.
+
+    ``labelled`` has model, subject_id, label and score. Subjects, not rows, are taken as
+    independent: what all rows of a subject add to both models' areas is summed before it is
+    squared, so scoring the same people often doesn't make a difference look surer.
+    """
+    tc = materialise(curves.threshold_counts(curves.score_counts(labelled, GROUP), GROUP))
+    areas = materialise(curves.auc_from_threshold_counts(tc, GROUP).where("auc is not null"))
+    # The share of the other label's rows that a positive, or a negative, at a score beats.
+    p, n = F.col("positives"), F.col("negatives")
+    at_score = tc.join(areas, GROUP).select(
+        "model",
+        F.col("threshold").alias("score"),
+        (((n - F.col("fp") + F.col("n") / 2) / n - F.col("auc")) / p).alias("of_positive"),
+        (((F.col("tp") - F.col("p") / 2) / p - F.col("auc")) / n).alias("of_negative"),
+    )
+    influence = F.when(F.col("label") == 1.0, F.col("of_positive")).otherwise(F.col("of_negative"))
+    subjects = materialise(
+        labelled.join(at_score, ["model", "score"]).groupBy("subject_id", "model").agg(F.sum(influence).alias("i"))
+    )
+    alone = subjects.groupBy("model").agg(F.sum(F.col("i") * F.col("i")).alias("squares"))
+    models = areas.join(alone, "model").select("model", "auc", "squares")
+    a, b = (subjects.select("subject_id", F.col("model").alias(f"model_{x}"), F.col("i").alias(f"i_{x}")) for x in "ab")
+    both = (
+        a.join(b, "subject_id")
+        .where("model_a < model_b")
+        .groupBy("model_a", "model_b")
+        .agg(
+            F.sum(F.pow(F.col("i_a") - F.col("i_b"), 2)).alias("apart"),
+            F.sum(F.col("i_a") * F.col("i_a") + F.col("i_b") * F.col("i_b")).alias("shared"),
+        )
+    )
+    a, b = (models.select(*[F.col(c).alias(f"{c}_{x}") for c in models.columns]) for x in "ab")
+    pairs = a.join(b, F.col("model_a") < F.col("model_b")).join(both, ["model_a", "model_b"], "left").na.fill(0.0)
+    # Subjects scored by one of the two models only add their own squares.
+    single = F.greatest(F.col("squares_a") + F.col("squares_b") - F.col("shared"), F.lit(0.0))
+    compared = pairs.select(
+        "model_a", "model_b", "auc_a", "auc_b", (F.col("auc_a") - F.col("auc_b")).alias("difference"),
+        F.sqrt(F.col("apart") + single).alias("se"),
+    )
+    margin = 1.96 * F.col("se")
+    return compared.withColumn("low", F.col("difference") - margin).withColumn("high", F.col("difference") + margin)
+
+
+def model_auc_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether one model ranks risks better than another, for every two models."""
+    return compare_models(_labelled(spark, data_dir))
+
+
 # ---- the same results stated in SQL (DuckDB, tables as views under their names) -------------
 
 # One row per score_id with the normalised model name; the shared start of every query.
@@ -339,3 +400,29 @@ CALIBRATION_BY_BIN_SQL = _CLEAN_SCORES + """
 SELECT model, decile::INT AS decile, count(*) AS rows, avg(score) AS mean_score, avg(label) AS positive_rate
 FROM placed GROUP BY model, decile
 """
+
+# Every row against its model's rows with the other label; subjects' influences squared.
+AUC_COMPARISON_SQL = _CLEAN_SCORES + """,
+valued AS (
+  SELECT a.model, a.subject_id, a.label, avg(CASE WHEN a.score = b.score THEN 0.5 WHEN (a.score > b.score) = (a.label = 1.0) THEN 1.0 ELSE 0.0 END) AS v
+  FROM labelled a JOIN labelled b ON a.model = b.model AND a.label = 1.0 - b.label GROUP BY a.score_id, a.model, a.subject_id, a.label
+),
+area AS (
+  SELECT model, avg(v) FILTER (WHERE label = 1.0) AS auc, count(*) FILTER (WHERE label = 1.0) AS np, count(*) FILTER (WHERE label = 0.0) AS nn
+  FROM valued GROUP BY model
+),
+influence AS (
+  SELECT model, subject_id, sum((v - auc) / CASE WHEN label = 1.0 THEN np ELSE nn END) AS i
+  FROM valued JOIN area USING (model) GROUP BY ALL
+),
+pairs AS (SELECT a.model AS model_a, b.model AS model_b, a.auc AS auc_a, b.auc AS auc_b FROM area a JOIN area b ON a.model < b.model),
+errors AS (
+  SELECT model_a, model_b, sqrt(sum(d * d)) AS se FROM (
+    SELECT model_a, model_b, subject_id, sum(CASE WHEN model = model_a THEN i ELSE -i END) AS d
+    FROM pairs JOIN influence ON model IN (model_a, model_b) GROUP BY ALL
+  ) GROUP BY ALL
+)
+SELECT model_a, model_b, auc_a, auc_b, auc_a - auc_b AS difference, se,
+       auc_a - auc_b - 1.96 * se AS low, auc_a - auc_b + 1.96 * se AS high
+FROM pairs JOIN errors USING (model_a, model_b)
+"""

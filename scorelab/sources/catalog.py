@@ -105,13 +105,15 @@ def catalog_from_csv(spark: SparkSession, path: str) -> DataFrame:
     """The catalog as the service receives it, a CSV export with a header: read with type
     inference and the reader's null and blank rules, numeric nulls zero-filled, and the
     columns the film workflow reads cast to their declared types."""
-    df = fill_numeric_nulls(scan_csv_inferred(spark, path))
-    return df.select(
-        F.col("film_id").cast("bigint"),
-        F.col("movie_title").cast("string"),
-        F.col("color").cast("string"),
-        F.col("genres").cast("string"),
-        F.col("gross").cast("bigint"),
-        F.col("title_year").cast("int"),
-        F.col("imdb_score").cast("double"),
+    # Filled after the casts: a column without any value is inferred as text.
+    return fill_numeric_nulls(
+        scan_csv_inferred(spark, path).select(
+            F.col("film_id").cast("bigint"),
+            F.col("movie_title").cast("string"),
+            F.col("color").cast("string"),
+            F.col("genres").cast("string"),
+            F.col("gross").cast("bigint"),
+            F.col("title_year").cast("int"),
+            F.col("imdb_score").cast("double"),
+        )
     )

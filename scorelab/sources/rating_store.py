@@ -1,21 +1,22 @@
-"""A stored, batch-merged view of the rating log: distinct valid events, the current
-rating of every (viewer, film) pair and valid events per film and UTC hour.
+"""Tables kept up to date from the rating log: the current rating of every (viewer, film)
+pair, valid events per film and UTC hour, and viewers' periods of activity.
 
-Built on ``BatchLedger``: a merged batch is idempotent, repeated deliveries across
-batches count once, and a late event with an older ``rated_at`` never replaces a newer
-stored rating because pair summaries combine with a maximum.
+Each is an aggregate of the distinct valid events, so repeated deliveries count once and a
+late event never replaces a newer rating.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from scorelab import schemas
-from scorelab.functions.time import utc_hour, utc_month
-from scorelab.operators.ledger import BatchLedger, Summary
-from scorelab.sources.ratings import merge_pair_summaries, pair_summaries, ratings_of_pairs, valid_events
+from scorelab.functions.time import utc_hour
+from scorelab.operators.periods import active_periods
+from scorelab.sources.event_store import EventStore
+from scorelab.sources.ratings import current_ratings, valid_events
 
 RATING_EVENT_SCHEMA = T.StructType(
     [
@@ -29,44 +30,39 @@ RATING_EVENT_SCHEMA = T.StructType(
 )
 
 
-def hourly_summaries(events: DataFrame) -> DataFrame:
+def hourly_counts(events: DataFrame) -> DataFrame:
     """Valid events and their rating sum per film and UTC hour of rating."""
     return events.groupBy("film_id", utc_hour(F.col("rated_at")).alias("hour_start")).agg(
         F.count(F.lit(1)).alias("events"), F.sum("rating").alias("rating_sum")
     )
 
 
-def merge_hourly_summaries(summaries: DataFrame) -> DataFrame:
-    """Hourly summaries of several batches as one row per film and hour."""
-    return summaries.groupBy("film_id", "hour_start").agg(
-        F.sum("events").cast("bigint").alias("events"), F.sum("rating_sum").alias("rating_sum")
-    )
+TABLES = {
+    "current_ratings": current_ratings,
+    "hourly_counts": hourly_counts,
+    "active_periods": lambda events: active_periods(events, "viewer_id", "rated_at"),
+}
 
 
 class RatingStore:
-    """Current ratings and hourly counts maintained by merging batches of raw events."""
-
-    def __init__(self, spark: SparkSession, root: str):
-        self.ledger = BatchLedger(
-            spark,
-            root,
-            identity=schemas.RATING_EVENT_COLUMNS,
-            summaries={
-                "pairs": Summary(pair_summaries, merge_pair_summaries),
-                "hourly": Summary(hourly_summaries, merge_hourly_summaries),
-            },
-            period=lambda: utc_month(F.col("rated_at")),
-            empty=valid_events(spark.createDataFrame([], RATING_EVENT_SCHEMA)),
-        )
+    """The tables of :data:`TABLES`, or those named, at ``root``."""
+
+    def __init__(self, spark: SparkSession, root: str, tables: Sequence[str] = tuple(TABLES)):
+        empty = valid_events(spark.createDataFrame([], RATING_EVENT_SCHEMA))
+        self.store = EventStore(spark, root, empty, {name: TABLES[name] for name in tables})
 
     def merge(self, raw_batch: DataFrame, batch_id: int) -> None:
         """Merge a batch of raw rating events (invalid ones are ignored)."""
-        self.ledger.merge(valid_events(raw_batch), batch_id)
+        self.store.merge(valid_events(raw_batch), batch_id)
 
     def current_ratings(self) -> DataFrame:
         """(viewer_id, film_id, rating, rated_at, ingested_at, n_events)."""
-        return ratings_of_pairs(self.ledger.table("pairs"))
+        return self.store.table("current_ratings")
 
     def hourly_counts(self) -> DataFrame:
         """(film_id, hour_start, events, rating_sum)."""
-        return self.ledger.table("hourly")
+        return self.store.table("hourly_counts")
+
+    def active_periods(self) -> DataFrame:
+        """(viewer_id, started_at, ended_at, events)."""
+        return self.store.table("active_periods")

@@ -79,33 +79,18 @@ def counted_ratings(raw: DataFrame) -> DataFrame:
 NEWEST = ["rated_at", "ingested_at", "rating"]
 
 
-def pair_summaries(events: DataFrame) -> DataFrame:
-    """Per (viewer_id, film_id): ``n`` events and ``newest``, the struct of the event with
-    the latest rated_at, then ingested_at, then the higher rating. Both combine
-    associatively, so summaries of separate batches merge with ``merge_pair_summaries``."""
-    return events.groupBy("viewer_id", "film_id").agg(
-        F.count(F.lit(1)).alias("n"), F.max(F.struct(*NEWEST)).alias("newest")
+def current_ratings(events: DataFrame) -> DataFrame:
+    """The current rating of every (viewer_id, film_id) from distinct valid events: the latest
+    rated_at wins, then the latest ingested_at, then the higher rating. ``n_events`` counts the
+    pair's events. Independent of event order."""
+    newest = events.groupBy("viewer_id", "film_id").agg(
+        F.max(F.struct(*NEWEST)).alias("newest"), F.count(F.lit(1)).alias("n_events")
     )
-
-
-def merge_pair_summaries(summaries: DataFrame) -> DataFrame:
-    """Pair summaries of several batches as one row per pair."""
-    return summaries.groupBy("viewer_id", "film_id").agg(F.sum("n").alias("n"), F.max("newest").alias("newest"))
-
-
-def ratings_of_pairs(summaries: DataFrame) -> DataFrame:
-    """The current rating of each pair from its one summary."""
-    return summaries.select(
+    return newest.select(
         "viewer_id",
         "film_id",
         F.col("newest.rating").alias("rating"),
         F.col("newest.rated_at").alias("rated_at"),
         F.col("newest.ingested_at").alias("ingested_at"),
-        F.col("n").cast("bigint").alias("n_events"),
+        "n_events",
     )
-
-
-def current_ratings(events: DataFrame) -> DataFrame:
-    """The current rating of every pair from distinct valid events: the newest event wins,
-    ``n_events`` counts the pair's events. Independent of event order."""
-    return ratings_of_pairs(pair_summaries(events))

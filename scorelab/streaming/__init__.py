@@ -1,7 +1,7 @@
-"""Structured Streaming jobs over the rating and score logs.
+"""Structured Streaming jobs over the rating and score logs and credit applications.
 
-Each job reads its log as a file stream, merges every micro-batch into a ``BatchLedger``
-store inside ``foreachBatch`` and keeps its progress in a checkpoint folder. A merged
-micro-batch is idempotent, so a restart that replays the last batch neither loses nor
+The log jobs read their log as a file stream, merge every micro-batch into an ``EventStore``
+inside ``foreachBatch`` and keep their progress in a checkpoint folder. Merging a micro-batch
+again changes nothing, so a restart that replays the last batch neither loses nor
 double-counts rows, and late rows simply land in a later batch.
 """

@@ -1,10 +1,12 @@
-"""The rating log as a stream: hourly counts per film and current ratings per pair."""
+"""The rating log as a stream: current ratings, hourly counts and periods of activity."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
-from scorelab.sources.rating_store import RATING_EVENT_SCHEMA, RatingStore
+from scorelab.sources.rating_store import RATING_EVENT_SCHEMA, TABLES, RatingStore
 
 
 def rating_event_stream(spark: SparkSession, source: str, max_files_per_trigger: int = 16) -> DataFrame:
@@ -18,11 +20,16 @@ def rating_event_stream(spark: SparkSession, source: str, max_files_per_trigger:
 
 
 def run_rating_stream(
-    spark: SparkSession, source: str, store_root: str, checkpoint: str, max_files_per_trigger: int = 16
+    spark: SparkSession,
+    source: str,
+    store_root: str,
+    checkpoint: str,
+    max_files_per_trigger: int = 16,
+    tables: Sequence[str] = tuple(TABLES),
 ) -> RatingStore:
-    """Consume every file currently under ``source`` into the store at ``store_root`` and
+    """Consume every file currently under ``source`` into the ``tables`` at ``store_root`` and
     stop; a later call with the same ``checkpoint`` resumes where this one stopped."""
-    store = RatingStore(spark, store_root)
+    store = RatingStore(spark, store_root, tables)
     query = (
         rating_event_stream(spark, source, max_files_per_trigger)
         .writeStream.foreachBatch(lambda batch, batch_id: store.merge(batch, batch_id))

@@ -1,22 +1,17 @@
 """The score log as a stream: exact daily AUC per model.
 
-Each micro-batch stores, per (model, UTC scoring date, score), the counts of positive and
-negative labelled rows; rows sharing a score_id count once across batches. The daily AUC
-is computed from the summed counts, so it is exact whatever the batch boundaries, and written
-to a table at the end of each run.
+The labelled scores of all batches are kept, each score_id once, and every batch brings the
+table of daily figures up to date, so it is exact whatever the batch boundaries.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from scorelab.functions.time import utc_month
 from scorelab.operators import curves
-from scorelab.operators.ledger import BatchLedger, Summary
+from scorelab.sources.event_store import EventStore
 from scorelab.sources.score_log import labelled_scores
-from scorelab.sources.sinks import write_table
 
 SCORE_LOG_SCHEMA = T.StructType(
     [
@@ -32,41 +27,25 @@ SCORE_LOG_SCHEMA = T.StructType(
 DAY = ["model", "scored_date"]
 
 
-def daily_score_counts(rows: DataFrame) -> DataFrame:
-    """Positives and negatives per (model, scoring date, score) of labelled rows."""
-    return curves.score_counts(labelled_scores(rows), DAY)
-
-
-def merge_daily_counts(counts: DataFrame) -> DataFrame:
-    """Daily counts of several batches as one row per (model, scoring date, score)."""
-    return counts.groupBy(*DAY, "threshold").agg(F.sum("p").alias("p"), F.sum("n").alias("n"))
+def daily_auc(scores: DataFrame) -> DataFrame:
+    """(model, scored_date, positives, negatives, auc) of clean labelled scores."""
+    return curves.area_under_roc(curves.score_counts(scores, DAY), DAY)
 
 
 class ScoreStore:
-    """Daily per-model score counts maintained by merging batches of the raw score log."""
+    """Daily figures per model from batches of the raw score log."""
 
     def __init__(self, spark: SparkSession, root: str):
-        self.ledger = BatchLedger(
-            spark,
-            root,
-            identity=["score_id"],
-            summaries={"daily": Summary(daily_score_counts, merge_daily_counts)},
-            period=lambda: utc_month(F.col("scored_at")),
-            empty=spark.createDataFrame([], SCORE_LOG_SCHEMA),
-        )
+        empty = labelled_scores(spark.createDataFrame([], SCORE_LOG_SCHEMA))
+        self.store = EventStore(spark, root, empty, {"daily_auc": daily_auc})
 
     def merge(self, raw_batch: DataFrame, batch_id: int) -> None:
-        self.ledger.merge(raw_batch, batch_id)
+        """Merge a batch of raw scores (those without label or score are left out)."""
+        self.store.merge(labelled_scores(raw_batch), batch_id)
 
     def daily_auc(self) -> DataFrame:
         """(model, scored_date, positives, negatives, auc) of all batches merged so far."""
-        return curves.area_under_roc(self.ledger.table("daily"), DAY)
-
-    def write_daily_auc(self) -> DataFrame:
-        """Bring the stored table ``daily_auc`` up to date and return it."""
-        path = f"{self.ledger.root}/daily_auc"
-        write_table(self.daily_auc(), path)
-        return self.ledger.spark.read.parquet(path)
+        return self.store.table("daily_auc")
 
 
 def score_log_stream(spark: SparkSession, source: str, max_files_per_trigger: int = 16) -> DataFrame:
@@ -92,5 +71,4 @@ def run_score_stream(
         .start()
     )
     query.awaitTermination()
-    store.write_daily_auc()
     return store

@@ -96,3 +96,13 @@ def test_factor_fit_laws(spark, sf01):
         F.avg((F.lit(mean) - F.col("rating")) ** 2).alias("baseline"),
     ).first()
     assert stats.model < stats.baseline
+
+
+def test_importance_names_the_features_the_forest_uses(spark, sf01):
+    rows = credit.credit_feature_importance(spark, sf01).collect()
+    assert sorted(r.feature for r in rows) == sorted(schemas.CREDIT_FEATURES) and len({r.auc for r in rows}) == 1
+    assert all(r.auc_drop == pytest.approx(r.auc - r.shuffled_auc) for r in rows)
+    used = {r.feature for r in credit.credit_forest_nodes(spark, sf01).where("feature is not null").select("feature").distinct().collect()}
+    unused = {name for k, name in enumerate(schemas.CREDIT_FEATURES) if k not in used}
+    assert all(abs(r.auc_drop) < 1e-9 for r in rows if r.feature in unused)
+    assert max(rows, key=lambda r: r.auc_drop).feature == "balance"
