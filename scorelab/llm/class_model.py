@@ -2,9 +2,11 @@
 
 Words fall into classes. A text's probability is the product, over its words and a closing
 end token, of the chance that the word's class follows the one before it and the chance of
-the word within its class. The exchange algorithm forms the classes: each unit moves to the
-class that raises the likelihood of the training bigrams most, until few still move. Frequent
-words are units of their own; all others are grouped by their endings.
+the word within its class. Exchange clustering forms the classes, in two steps. First the most
+frequent words, and groups of all others by their endings, move one after another to the class
+that raises the likelihood of the training bigrams most, until few still move. Then Spark
+counts the classes beside every word, and each word with enough occurrences moves to its own
+best class. Words that are unseen or too rare keep the class of their ending.
 
 Counts cover the whole training corpus and stay distributed. The most frequent words, whose
 number has a bound, travel to the scoring tasks; counts of the rest are joined on the word.
@@ -28,6 +30,8 @@ COMMON_WORDS = 200_000
 UNIT_WORDS = 767
 ENDINGS = 256
 CLASSES = 48
+#: Occurrences from which on a word has a class of its own.
+EVIDENCE = 3
 SMOOTHING = 0.5
 #: The end token; no word is empty.
 END = b""
@@ -97,28 +101,29 @@ def unit_of(common: dict[bytes, int]) -> dict[bytes, int]:
     return {w: ENDINGS + 1 + k for k, w in enumerate([w for w in ranked if w != END][:UNIT_WORDS])}
 
 
-def count_bigrams(docs: DataFrame, units: dict[bytes, int]) -> np.ndarray:
-    """How often each unit follows each other one; texts begin and end with the end unit.
-    The result has one cell for each pair of units, whatever the corpus."""
-    size = ENDINGS + 1 + UNIT_WORDS
+def _sequences(batches: Iterator[pa.RecordBatch], ids: dict[bytes, int], of_ending: list[int], end: int) -> Iterator[np.ndarray]:
+    """The texts' words as numbers, some 500,000 at once: those of ``ids``, for other words that
+    of their ending. Texts begin and end with ``end``."""
+    row = [end]
+    for batch in batches:
+        for text in values(batch, "text"):
+            for w in words_of(text):
+                known = ids.get(w)
+                row.append(of_ending[ending(w)] if known is None else known)
+            row.append(end)
+            if len(row) > 500_000:
+                yield np.array(row)
+                row = [end]
+    yield np.array(row)
+
+
+def count_bigrams(docs: DataFrame, ids: dict[bytes, int], of_ending: list[int], end: int, size: int) -> np.ndarray:
+    """How often each number follows each other one. The result has one cell for each pair of
+    the ``size`` numbers, whatever the corpus."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen = np.zeros(size * size, np.int64)
-        known = dict(units)
-        for batch in batches:
-            ids = [ENDINGS]
-            for text in values(batch, "text"):
-                for w in words_of(text):
-                    unit = known.get(w)
-                    if unit is None:
-                        unit = ending(w)
-                    ids.append(unit)
-                ids.append(ENDINGS)
-                if len(ids) > 500_000:
-                    row = np.array(ids)
-                    seen += np.bincount(row[:-1] * size + row[1:], minlength=size * size)
-                    ids = [ENDINGS]
-            row = np.array(ids)
+        for row in _sequences(batches, ids, of_ending, end):
             seen += np.bincount(row[:-1] * size + row[1:], minlength=size * size)
         pairs = np.flatnonzero(seen)
         yield pa.record_batch([pa.array(pairs), pa.array(seen[pairs])], ["pair", "n"])
@@ -130,6 +135,52 @@ def count_bigrams(docs: DataFrame, units: dict[bytes, int]) -> np.ndarray:
     return table.reshape(size, size)
 
 
+def count_neighbours(docs: DataFrame, words: dict[bytes, int], home: np.ndarray, of_ending: np.ndarray) -> DataFrame:
+    """For each of ``words`` how often each class precedes and follows it: ``word``, its number,
+    and ``beside``, a list of (class, n), with following classes counted from CLASSES on."""
+    # Words and endings are numbered together, so that one table gives every token's class.
+    classes = np.concatenate([home, of_ending, [0]])
+    endings, end = list(range(len(home), len(home) + ENDINGS)), len(home) + ENDINGS
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen = np.zeros(len(home) * 2 * CLASSES, np.int32)
+        for row in _sequences(batches, words, endings, end):
+            before, after = classes[row[:-1]], classes[row[1:]]
+            slots = np.concatenate([row[1:] * 2 * CLASSES + before, row[:-1] * 2 * CLASSES + CLASSES + after])
+            found, n = np.unique(slots[slots < len(seen)], return_counts=True)
+            seen[found] += n.astype(np.int32)
+        found = np.flatnonzero(seen)
+        for k in range(0, len(found), 500_000):
+            some = found[k : k + 500_000]
+            yield pa.record_batch([pa.array(some), pa.array(seen[some], pa.int64())], ["slot", "n"])
+
+    counted = docs.select("text").mapInArrow(count, "slot long, n long").groupBy("slot").agg(F.sum("n").alias("n"))
+    word = F.floor(F.col("slot") / (2 * CLASSES)).alias("word")
+    beside = F.struct((F.col("slot") % (2 * CLASSES)).cast("int").alias("class"), "n")
+    return counted.groupBy(word).agg(F.collect_list(beside).alias("beside"))
+
+
+def best_classes(neighbours: DataFrame, between: np.ndarray) -> pa.Table:
+    """``word`` and the class in which the likelihood of its own bigrams is largest, given the
+    bigrams ``between`` classes. Tasks see one small table and as many words as there are."""
+    size = np.log(between.sum(axis=0) + 1)
+    follows, precedes = np.log(between + SMOOTHING), np.log(between.T + SMOOTHING)
+
+    def move(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            lists = batch.column(1)
+            pairs = lists.flatten()
+            owner = np.repeat(np.arange(len(batch)), lists.value_lengths().to_numpy(zero_copy_only=False))
+            table = np.zeros((len(batch), 2 * CLASSES))
+            table[owner, pairs.field("class").to_numpy()] = pairs.field("n").to_numpy()
+            before, after = table[:, :CLASSES], table[:, CLASSES:]
+            value = after @ follows.T + before @ precedes.T - (before.sum(axis=1) + after.sum(axis=1))[:, None] * size
+            value[:, 0] = -np.inf
+            yield pa.record_batch([batch.column(0), pa.array(value.argmax(axis=1), pa.int32())], ["word", "class"])
+
+    return neighbours.mapInArrow(move, "word long, class int").toArrow()
+
+
 def _gain(counts: np.ndarray) -> np.ndarray:
     return counts * np.log(np.maximum(counts, 1))
 
@@ -188,45 +239,60 @@ def exchange(bigrams: np.ndarray, classes: int = CLASSES, passes: int = 12) -> n
 
 @dataclass
 class ClassModel:
-    """``label`` gives each unit's class, ``moves`` log10 chances between classes,
-    ``spread`` log10 of each class's smoothed size; ``counts`` holds all word counts."""
+    """``home`` gives the class of each word that has one of its own, ``of_ending`` that of all
+    others; ``moves`` holds log10 chances between classes, ``spread`` log10 of each class's
+    smoothed size, ``counts`` all word counts. ``clustered`` is the share of the training
+    tokens whose words have a class of their own."""
 
     counts: DataFrame
     common: dict[bytes, int]
-    units: dict[bytes, int]
-    label: np.ndarray
+    home: dict[bytes, int]
+    of_ending: np.ndarray
     moves: np.ndarray
     spread: np.ndarray
     tokens: int
     vocabulary: int
+    clustered: float
+
 
+def fit_class_model(docs: DataFrame, evidence: int = EVIDENCE) -> ClassModel:
+    """Learn the classes and all counts from the whole of ``docs`` (column ``text``).
 
-def fit_class_model(docs: DataFrame) -> ClassModel:
-    """Learn the classes and all counts from the whole of ``docs`` (column ``text``)."""
+    Of the most frequent words, at most ``COMMON_WORDS``, those that occur ``evidence`` times
+    have a class of their own."""
     docs = docs.select("text")
     counts = staged(count_words(docs), "word_counts")
     common = common_words(counts)
     units = unit_of(common)
-    bigrams = count_bigrams(docs, units)
-    label = exchange(bigrams)
-    member = np.eye(CLASSES)[label]
-    between = member.T @ bigrams @ member + SMOOTHING
+    label = exchange(count_bigrams(docs, units, list(range(ENDINGS)), ENDINGS, ENDINGS + 1 + UNIT_WORDS))
+    of_ending = label[:ENDINGS]
+    words = {w: k for k, w in enumerate(w for w, n in common.items() if w != END and n >= evidence)}
+    start = np.array([label[units[w]] if w in units else of_ending[ending(w)] for w in words], np.int64)
+    home = dict(zip(words, start.tolist()))
+    between = count_bigrams(docs, home, of_ending.tolist(), 0, CLASSES)
+    if words:
+        found = best_classes(count_neighbours(docs, words, start, of_ending), between)
+        start[found["word"].to_numpy()] = found["class"].to_numpy()
+        home = dict(zip(words, start.tolist()))
+        between = count_bigrams(docs, home, of_ending.tolist(), 0, CLASSES)
+    between = between + SMOOTHING
     moves = np.log10(between / between.sum(axis=1, keepdims=True))
-    # Class sizes: all words by their ending, then the units move to their own class.
+    # Class sizes: all words by their ending, then the clustered ones move to their own class.
     sizes, kinds = np.zeros(CLASSES), np.zeros(CLASSES)
     grouped = counts.where(F.col("word") != "").groupBy("ending").agg(F.sum("n"), F.count("*")).collect()
-    for group, n, words in grouped:
-        sizes[label[group]] += n
-        kinds[label[group]] += words
-    for word, unit in units.items():
-        home = label[ending(word)]
-        sizes[home] -= common[word]
-        kinds[home] -= 1
-        sizes[label[unit]] += common[word]
-        kinds[label[unit]] += 1
+    for group, n, different in grouped:
+        sizes[of_ending[group]] += n
+        kinds[of_ending[group]] += different
+    for word, own in home.items():
+        old, n = of_ending[ending(word)], common[word]
+        sizes[old] -= n
+        kinds[old] -= 1
+        sizes[own] += n
+        kinds[own] += 1
     spread = np.log10(sizes + SMOOTHING * (kinds + 1))
     tokens, vocabulary = counts.agg(F.sum("n"), F.count("*")).first()
-    return ClassModel(counts, common, units, label, moves, spread, tokens or 0, vocabulary)
+    clustered = sum(common[w] for w in home) / max(tokens or 0, 1)
+    return ClassModel(counts, common, home, of_ending, moves, spread, tokens or 0, vocabulary, clustered)
 
 
 def score_texts(docs: DataFrame, model: ClassModel, keep: list[str]) -> DataFrame:
@@ -236,13 +302,12 @@ def score_texts(docs: DataFrame, model: ClassModel, keep: list[str]) -> DataFram
 
     Every whole text is scored; a null or empty one is the end token alone.
     """
-    common, units, label, moves, spread = model.common, model.units, model.label, model.moves, model.spread
+    common, home, moves, spread = model.common, model.home, model.moves, model.spread
+    of_ending = model.of_ending.tolist()
 
     def start() -> Callable[[pa.RecordBatch], list[pa.Array]]:
-        # For each common word its class and log10 of its smoothed count.
-        home = {w: int(label[units[w]] if w in units else label[ending(w)]) for w in common if w != END}
+        # For each common word log10 of its smoothed count.
         weight = {w: float(np.log10(n + SMOOTHING)) for w, n in common.items()}
-        of_ending = label[:ENDINGS].tolist()
         end_weight = weight.get(END, float(np.log10(SMOOTHING)))
 
         def compute(batch: pa.RecordBatch) -> list[pa.Array]:

@@ -29,10 +29,11 @@ PARTS = {
     "footer": "footer site-footer copyright colophon legal bottom",
     "aside": "sidebar aside widget related recommended popular trending rail",
     "form": "form search login signup newsletter subscribe contact",
-    "div": "ad ads advert advertisement sponsored promo cookie cookie-notice consent notice alert "
+    "div": "ad ads advert advertisement sponsored promo cookie cookie-notice consent notice site-notice notice-box alert "
     "popup modal share social sidebar menu footer header nav related newsletter tags pagination "
-    "widget banner",
+    "widget banner comment comments disqus_thread replies respond",
     "section": "comments comment-list discussion respond replies reader-comments disqus",
+    "div role": "alert banner navigation complementary contentinfo search form dialog status note",
 }
 SPOKEN = (
     "We use cookies to improve this site.", "© 2024 All rights reserved.", "Subscribe to our newsletter",
@@ -60,8 +61,9 @@ class _Writer:
         pick, chance = self.dice.choice, self.dice.random
         tag = pick([*PARTS, "div", "div"])
         name = pick(PARTS[tag].split())
+        tag, role = tag.partition(" ")[::2]
         named = "" if tag in ("nav", "footer", "aside", "form", "header") and chance() < 0.5 else (
-            f" {pick(['class', 'class', 'id'])}='{name}'"
+            f" {role or pick(['class', 'class', 'id'])}='{name}'"
         )
         kind = chance()
         if kind < 0.35:
@@ -104,14 +106,14 @@ class _Writer:
             inside.append(f"<header>{title}</header>" if "article" in start and chance() < 0.15 else title)
         for _ in range(self.dice.randint(1, 12)):
             inside.append(self.content())
-            if chance() < 0.2:
+            if chance() < 0.5:
                 inside.append(self.part())
         if chance() < 0.25:
             inside.append(self.part())
         return f"<html><body>{before}{start}{''.join(inside)}{end}{after}</body></html>"
 
 
-def labelled_pages(count: int = 400, seed: int = 11) -> Iterator[str]:
+def labelled_pages(count: int = 500, seed: int = 11) -> Iterator[str]:
     """``count`` pages, the same for the same seed."""
     writer = _Writer(seed)
     for _ in range(count):

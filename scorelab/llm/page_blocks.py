@@ -64,7 +64,8 @@ def _about(text: str, linked: int) -> list[str]:
         f"linked:{_level(linked / len(text), (0.05, 0.5, 0.9))}",
         f"ends:{text[-1] in '.!?:;…»”'}",
     ]
-    if _SPOKEN.search(text[:400]):
+    # A phrase among many words says little.
+    if 25 * len(_SPOKEN.findall(text)) >= words:
         found.append("says:furniture")
     return found
 

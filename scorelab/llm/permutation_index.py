@@ -1,10 +1,11 @@
 """Nearest vectors by how they order a set of pivots.
 
-Near vectors see the pivots in a similar order. In each shard of the vectors, every vector is
+Vectors of near directions see the pivots in a similar order. In each shard of the vectors, every vector is
 posted in the files of its nearest pivots with the place each pivot has for it. A query reads
 the files of its own nearest pivots, ranks the vectors found by the footrule distance between
-the two orders, and compares itself with the best by inner product. The shards' answers are
-then merged.
+the two orders, and compares itself with the best by inner product. As a long vector can have
+the larger product without the nearer direction, the distance counts as the cosine that it
+stands for, times the vector's length. The shards' answers are then merged.
 
 Equal vectors of a shard are indexed once, so that many copies of one vector cannot crowd out
 other candidates.
@@ -33,6 +34,9 @@ class PermutationIndex:
 
     def __init__(self, vectors: np.ndarray, pivots: np.ndarray, prefix: int = PREFIX) -> None:
         self.pivots, self.prefix, self.size = pivots, min(prefix, len(pivots)), len(vectors)
+        self.length = np.linalg.norm(vectors, axis=1)
+        self.directions = vectors / self.length[:, None]
+        self.cosine: tuple[float, float] | None = None
         order = self.nearest_pivots(vectors)
         rows = np.repeat(np.arange(self.size), self.prefix)
         places = np.tile(np.arange(self.prefix, dtype=np.int32), self.size)
@@ -43,16 +47,35 @@ class PermutationIndex:
     def nearest_pivots(self, vectors: np.ndarray) -> np.ndarray:
         return np.argsort(-(vectors @ self.pivots.T), axis=1, kind="stable")[:, : self.prefix]
 
-    def candidates(self, nearest: np.ndarray, count: int) -> np.ndarray:
-        """The ``count`` vectors with the smallest footrule distance to a query's order of
-        pivots; a pivot missing from a vector's own list stands behind its end."""
+    def footrule(self, nearest: np.ndarray) -> np.ndarray:
+        """Each vector's footrule distance to a query's order of pivots, less a constant; a
+        pivot missing from a vector's own list stands behind its end."""
         distance = np.zeros(self.size, np.int32)
         for place, pivot in enumerate(nearest.tolist()):
             gap = np.abs(self.places[pivot] - place) - (self.prefix - place)
             distance[self.rows[pivot]] += gap
+        return distance
+
+    def fit_cosine(self, tried: int = 40) -> tuple[float, float]:
+        """The line from distance to cosine, two standard deviations above the mean, so that a
+        long vector with some chance to be near is compared."""
+        chosen = np.arange(0, self.size, max(1, self.size // tried))
+        orders = self.nearest_pivots(self.directions[chosen])
+        distance = np.concatenate([np.delete(self.footrule(o), i) for i, o in zip(chosen, orders)]).astype(float)
+        cosine = np.concatenate([np.delete(self.directions @ self.directions[i], i) for i in chosen])
+        spread = distance.var()
+        slope = ((distance - distance.mean()) * cosine).mean() / spread if spread else 0.0
+        level = cosine.mean() - slope * distance.mean()
+        return slope, level + 2 * (cosine - level - slope * distance).std()
+
+    def candidates(self, nearest: np.ndarray, count: int) -> np.ndarray:
+        """The ``count`` vectors that may have the largest inner products with a query, by the
+        footrule distance of its order of pivots to theirs."""
         if count >= self.size:
             return np.arange(self.size)
-        return np.argpartition(distance, count)[:count]
+        self.cosine = self.cosine or self.fit_cosine()
+        slope, level = self.cosine
+        return np.argpartition(-self.length * (level + slope * self.footrule(nearest)), count)[:count]
 
 
 def _matrix(table: pa.Table, column: str) -> np.ndarray:
@@ -122,6 +145,8 @@ def nearest_vectors(
     same = [e for e in sample["embedding"] if len(e) == width]
     pivots = np.unique(np.array(same, np.float64).reshape(-1, int(width or 1)), axis=0)
     pivots = pivots[np.random.default_rng(7).permutation(len(pivots))[:PIVOTS]]
+    # Only a pivot's direction counts: a long one would be near to everything.
+    pivots = pivots / np.maximum(np.linalg.norm(pivots, axis=1, keepdims=True), 1e-300)
 
     def spread(n: int) -> Column:
         return F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
@@ -129,7 +154,7 @@ def nearest_vectors(
     length = F.size("embedding").alias("length")
     part = lambda n, seed: F.pmod(F.xxhash64("vec_id", F.lit(seed)), F.lit(n)).cast("int")
     held = rows.select("vec_id", "embedding", length, part(shards, 1).alias("shard"), spread(blocks).alias("block"))
-    queries = rows.where(is_query).select(
+    queries = rows.where(is_query).dropDuplicates(["vec_id"]).select(
         "vec_id", "embedding", length, spread(shards).alias("shard"), part(blocks, 2).alias("block")
     )
     cell = ["length", "shard", "block"]

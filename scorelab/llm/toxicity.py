@@ -12,12 +12,12 @@ from __future__ import annotations
 
 import math
 import re
+from bisect import bisect_left
 from collections import Counter
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from itertools import batched
 
-import ahocorasick
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -66,7 +66,10 @@ class Lexicon:
     slope: float = 1.5
     offset: float = -3.0
 
-    def automaton(self) -> ahocorasick.Automaton:
+    def automaton(self):
+        """The matcher of all terms and phrases, an ``ahocorasick.Automaton``."""
+        import ahocorasick  # only this operator needs the package
+
         found = ahocorasick.Automaton()
         for term, weight in self.terms.items():
             found.add_word(term, (len(term), weight))
@@ -77,7 +80,7 @@ class Lexicon:
         return found
 
 
-def density(text: str | None, automaton: ahocorasick.Automaton) -> float:
+def density(text: str | None, automaton) -> float:
     """Weight of the lexicon's matches per hundred words. In each word only the heaviest
     match counts, and none inside a harmless phrase. Ten words are added to the length, so
     that one match in a few words is no certainty."""
@@ -90,9 +93,11 @@ def density(text: str | None, automaton: ahocorasick.Automaton) -> float:
             best[start] = max(best.get(start, 0.0), weight)
         else:
             spared.append((start, end))
+    # Matches in order, so that each phrase looks only at those inside it.
+    matches = sorted(best) if spared else []
     for start, end in spared:
-        for at in [a for a in best if start <= a < end]:
-            del best[at]
+        for at in matches[bisect_left(matches, start) : bisect_left(matches, end)]:
+            best.pop(at, None)
     return 100 * sum(best.values()) / (folded.count(" ") - 1 + 10)
 
 
@@ -153,7 +158,8 @@ def fit_lexicon(
     ``docs`` has doc_id and text, ``labels`` has doc_id and toxic (0 or 1; null is
     unlabelled). At most ``max_labelled`` labelled documents are used, chosen by a hash of
     their id; a quarter of them only fits the logistic curve. A term needs a log-likelihood
-    ratio of ``evidence`` and must be ``least_ratio`` times as common in toxic documents.
+    ratio of ``evidence`` and must be ``least_ratio`` times as common in toxic documents; of
+    those, the ``max_terms`` with the largest ratios are kept, as the lexicon goes to every task.
     With too few labels of either kind the start-up list is returned as it is.
     """
     chosen = (

@@ -75,3 +75,20 @@ def test_full_shards_find_nearly_all_neighbours(spark, monkeypatch, centres):
     true = {(int(q), int(v)) for q, near in zip(asked, best) for v in near}
     assert len(found) == len(true)
     assert len(true & {tuple(r) for r in found}) >= 0.95 * len(true)
+
+
+@pytest.mark.parametrize("sigma", [0.5, 1.0])
+def test_long_vectors_are_found_too(spark, monkeypatch, sigma):
+    monkeypatch.setattr("scorelab.llm.permutation_index.LEAST_SHARDS", 1)
+    dice, size = np.random.default_rng(6), 8000
+    data = dice.normal(size=(size, 32)) * np.exp(sigma * dice.normal(size=(size, 1)))
+    rows = [(i, v.tolist()) for i, v in enumerate(data)]
+    vectors = spark.createDataFrame([*rows, rows[0]], "vec_id long, embedding array<double>")
+    found = nearest_vectors(vectors, F.col("vec_id") % 100 == 0).collect()
+    assert len(found) == 80 * 20
+    asked = np.arange(0, size, 100)
+    scores = data[asked] @ data.T
+    scores[np.arange(80), asked] = -np.inf
+    best = np.argpartition(-scores, 20, axis=1)[:, :20]
+    true = {(int(q), int(v)) for q, near in zip(asked, best) for v in near}
+    assert len(true & {(r.query_id, r.vec_id) for r in found}) >= 0.95 * len(true)

@@ -5,12 +5,13 @@ from __future__ import annotations
 import itertools
 import random
 import re
+from collections import Counter
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from scorelab.llm.class_model import ENDINGS, exchange, fit_class_model, score_texts
+from scorelab.llm.class_model import CLASSES, ENDINGS, ending, exchange, fit_class_model, score_texts
 from scorelab.llm.cotraining import fit_quality, score_quality
 from scorelab.llm.decontamination import Windows, find_leaks, remove_leaks
 from scorelab.llm.extraction import extract_main_text, train_field
@@ -131,6 +132,28 @@ def test_class_model_scores_are_probabilities_and_counts_exact(spark, odd):
     assert got[1].base_score == pytest.approx(np.log10(3.5 / 11))
 
 
+def test_class_model_score_is_the_sum_over_its_classes(spark, empty):
+    dice = random.Random(9)
+    # Made-up sentences: a word of the first kind, then one of the second.
+    texts = [" ".join(f"{k}{dice.randrange(12)}" for k in ("a", "b") * dice.randrange(1, 9)) for _ in range(300)]
+    model = fit_class_model(spark.createDataFrame([(t,) for t in texts], "text string"))
+    assert model.clustered > 0.8 and np.allclose((10.0**model.moves).sum(axis=1), 1)
+    counts = Counter(w for t in texts for w in [*t.split(), ""])
+    home = lambda w: int(model.home.get(w.encode(), model.of_ending[ending(w.encode())]))
+    members = {c: [w for w in counts if w and home(w) == c] for c in range(1, CLASSES)}
+    text, before, want = "a1 b2 unseen a3", 0, 0.0
+    for word in text.split():
+        own = home(word)
+        size = sum(counts[w] for w in members[own]) + 0.5 * (len(members[own]) + 1)
+        want += model.moves[before, own] + np.log10((counts[word] + 0.5) / size)
+        before = own
+    want += model.moves[before, 0]
+    asked = spark.createDataFrame([(1, text), (2, "a1 b2 a3 b4 a5 b6")], "doc_id long, text string")
+    got = {r.doc_id: r for r in score_texts(asked, model, ["doc_id"]).collect()}
+    assert got[1].score == pytest.approx(want) and got[2].score > got[2].base_score
+    assert score_texts(empty, fit_class_model(empty), ["doc_id"]).count() == 0
+
+
 def test_toxicity_folds_spares_and_normalises(spark, odd, empty):
     lexicon = Lexicon({f" {w}": 4.0 for w in INSULTS})
     automaton = lexicon.automaton()
@@ -198,3 +221,16 @@ def test_main_text_of_an_unseen_layout(spark):
     assert got[1].text == "Big & small\nFirst line goes on.\nSecond <one>."
     assert got[1].n_chars == len(got[1].text) and got[2].text == got[3].text == ""
     assert not re.search("[<>]", got[4].text)
+
+
+def test_furniture_inside_an_article_goes():
+    field = train_field()
+    # Made-up page parts, each with a sentence that reads like the article's own.
+    other = "It is said that many readers found this part quite useful in the end."
+    names = ["aside", "form", "nav", "footer", "div class=ad", "div class=comments", "div class=notice", "div id=disqus_thread"]
+    names += ["div role=alert", "aside class=sidebar", "section class=comments"]
+    own = ["Tram line", "The council voted on Monday to extend the tram line to the harbour.", "Work is due to begin in the spring of next year."]
+    for name, inner in itertools.product(names, (f"<p>{other}</p>", other)):
+        part = f"<{name}>{inner}</{name.split()[0]}>"
+        page = f"<article><h1>{own[0]}</h1><p>{own[1]}</p>{part}<p>{own[2]}</p></article>"
+        assert field.main_text(page).split("\n") == own, name
