@@ -101,15 +101,25 @@ def unit_of(common: dict[bytes, int]) -> dict[bytes, int]:
     return {w: ENDINGS + 1 + k for k, w in enumerate([w for w in ranked if w != END][:UNIT_WORDS])}
 
 
+class Numbers(dict):
+    """Numbers of words; a word that is not listed has the number of its ending."""
+
+    def __init__(self, listed: dict[bytes, int], of_ending: list[int]) -> None:
+        super().__init__(listed)
+        self.of_ending = of_ending
+
+    def __missing__(self, word: bytes) -> int:
+        return self.of_ending[zlib.crc32(word[-3:]) % ENDINGS]
+
+
 def _sequences(batches: Iterator[pa.RecordBatch], ids: dict[bytes, int], of_ending: list[int], end: int) -> Iterator[np.ndarray]:
-    """The texts' words as numbers, some 500,000 at once: those of ``ids``, for other words that
-    of their ending. Texts begin and end with ``end``."""
+    """The texts' words as :class:`Numbers`, some 500,000 at once. Texts begin and end with
+    ``end``."""
+    number = Numbers(ids, of_ending).__getitem__
     row = [end]
     for batch in batches:
         for text in values(batch, "text"):
-            for w in words_of(text):
-                known = ids.get(w)
-                row.append(of_ending[ending(w)] if known is None else known)
+            row.extend(map(number, words_of(text)))
             row.append(end)
             if len(row) > 500_000:
                 yield np.array(row)
@@ -135,9 +145,12 @@ def count_bigrams(docs: DataFrame, ids: dict[bytes, int], of_ending: list[int],
     return table.reshape(size, size)
 
 
-def count_neighbours(docs: DataFrame, words: dict[bytes, int], home: np.ndarray, of_ending: np.ndarray) -> DataFrame:
-    """For each of ``words`` how often each class precedes and follows it: ``word``, its number,
-    and ``beside``, a list of (class, n), with following classes counted from CLASSES on."""
+def count_neighbours(
+    docs: DataFrame, words: dict[bytes, int], home: np.ndarray, of_ending: np.ndarray, first: int
+) -> DataFrame:
+    """For each of ``words`` from number ``first`` on, how often each class precedes and follows
+    it: ``word``, its number, and ``beside``, a list of (class, n), with following classes
+    counted from CLASSES on."""
     # Words and endings are numbered together, so that one table gives every token's class.
     classes = np.concatenate([home, of_ending, [0]])
     endings, end = list(range(len(home), len(home) + ENDINGS)), len(home) + ENDINGS
@@ -145,9 +158,10 @@ def count_neighbours(docs: DataFrame, words: dict[bytes, int], home: np.ndarray,
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen = np.zeros(len(home) * 2 * CLASSES, np.int32)
         for row in _sequences(batches, words, endings, end):
-            before, after = classes[row[:-1]], classes[row[1:]]
-            slots = np.concatenate([row[1:] * 2 * CLASSES + before, row[:-1] * 2 * CLASSES + CLASSES + after])
-            found, n = np.unique(slots[slots < len(seen)], return_counts=True)
+            own = np.flatnonzero((row >= first) & (row < len(home)))
+            slots = row[own] * (2 * CLASSES)
+            slots = np.concatenate([slots + classes[row[own - 1]], slots + CLASSES + classes[row[own + 1]]])
+            found, n = np.unique(slots, return_counts=True)
             seen[found] += n.astype(np.int32)
         found = np.flatnonzero(seen)
         for k in range(0, len(found), 500_000):
@@ -259,22 +273,25 @@ def fit_class_model(docs: DataFrame, evidence: int = EVIDENCE) -> ClassModel:
     """Learn the classes and all counts from the whole of ``docs`` (column ``text``).
 
     Of the most frequent words, at most ``COMMON_WORDS``, those that occur ``evidence`` times
-    have a class of their own."""
+    have a class of their own; the first ``UNIT_WORDS`` always do."""
     docs = docs.select("text")
     counts = staged(count_words(docs), "word_counts")
     common = common_words(counts)
     units = unit_of(common)
-    label = exchange(count_bigrams(docs, units, list(range(ENDINGS)), ENDINGS, ENDINGS + 1 + UNIT_WORDS))
+    bigrams = count_bigrams(docs, units, list(range(ENDINGS)), ENDINGS, ENDINGS + 1 + UNIT_WORDS)
+    label = exchange(bigrams)
     of_ending = label[:ENDINGS]
-    words = {w: k for k, w in enumerate(w for w, n in common.items() if w != END and n >= evidence)}
+    member = np.eye(CLASSES)[label]
+    between = member.T @ bigrams @ member
+    # The units have found their classes; the words after them start from their ending's.
+    others = (w for w, n in common.items() if w != END and n >= evidence and w not in units)
+    words = {w: k for k, w in enumerate([*units, *others])}
     start = np.array([label[units[w]] if w in units else of_ending[ending(w)] for w in words], np.int64)
-    home = dict(zip(words, start.tolist()))
-    between = count_bigrams(docs, home, of_ending.tolist(), 0, CLASSES)
-    if words:
-        found = best_classes(count_neighbours(docs, words, start, of_ending), between)
+    if len(words) > len(units):
+        found = best_classes(count_neighbours(docs, words, start, of_ending, len(units)), between)
         start[found["word"].to_numpy()] = found["class"].to_numpy()
-        home = dict(zip(words, start.tolist()))
-        between = count_bigrams(docs, home, of_ending.tolist(), 0, CLASSES)
+        between = count_bigrams(docs, dict(zip(words, start.tolist())), of_ending.tolist(), 0, CLASSES)
+    home = dict(zip(words, start.tolist()))
     between = between + SMOOTHING
     moves = np.log10(between / between.sum(axis=1, keepdims=True))
     # Class sizes: all words by their ending, then the clustered ones move to their own class.
@@ -308,15 +325,16 @@ def score_texts(docs: DataFrame, model: ClassModel, keep: list[str]) -> DataFram
     def start() -> Callable[[pa.RecordBatch], list[pa.Array]]:
         # For each common word log10 of its smoothed count.
         weight = {w: float(np.log10(n + SMOOTHING)) for w, n in common.items()}
+        own_class = Numbers(home, of_ending).__getitem__
         end_weight = weight.get(END, float(np.log10(SMOOTHING)))
 
         def compute(batch: pa.RecordBatch) -> list[pa.Array]:
             tokens, seen, logs, chances, rare = [], [], [], [], []
             for text in values(batch, "text"):
                 words = words_of(text)
-                known = [weight[w] for w in words if w in weight]
+                known = [x for x in map(weight.get, words) if x is not None]
                 classes = np.zeros(len(words) + 2, np.int64)
-                classes[1:-1] = [home[w] if w in home else of_ending[ending(w)] for w in words]
+                classes[1:-1] = list(map(own_class, words))
                 tokens.append(len(words) + 1)
                 seen.append(len(known) + (END in weight))
                 logs.append(sum(known) + end_weight)
