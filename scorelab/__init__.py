@@ -8,7 +8,7 @@ Sub-packages:
   truncation, vector and factor arithmetic).
 - ``operators``: DataFrame -> DataFrame building blocks (exact curves and AUC, ordered
   running totals, frequency indexing, splits, profiles, factor scoring, model fitting,
-  idempotent batch ledgers).
+  calibration, periods of activity).
 - ``plans``: the workflows built from those blocks, one function per query, each taking
   ``(spark, data_dir)`` and returning a DataFrame.
 - ``streaming``: Structured Streaming jobs over the rating and score logs.
