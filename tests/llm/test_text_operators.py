@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from scorelab.llm.class_model import CLASSES, ENDINGS, ending, exchange, fit_class_model, score_texts
-from scorelab.llm.cotraining import fit_quality, score_quality
+from scorelab.llm.cotraining import Lesson, View, fit_quality, newton, score_quality, taught
 from scorelab.llm.decontamination import Windows, find_leaks, remove_leaks
 from scorelab.llm.extraction import extract_main_text, train_field
 from scorelab.llm.mixing import mix_sources
@@ -179,6 +179,30 @@ def test_co_training_learns_from_few_labels(spark, odd, empty):
     assert fit_quality(empty, labels.limit(0)) is None and score_quality(empty, model).count() == 0
 
 
+def test_fits_do_not_depend_on_how_rows_are_split(spark):
+    dice = np.random.default_rng(4)
+    x = dice.normal(size=(300, 3))
+    y = (x @ [2.0, -1.0, 0.0] + dice.normal(size=300) > 0).astype(int)
+    rows = spark.createDataFrame([(*map(float, a), int(b)) for a, b in zip(x, y)], "a double, b double, c double, y int")
+
+    def examples(batch):
+        inputs = np.column_stack([batch[c].to_numpy() for c in "abc"])
+        return [(inputs, batch["y"].to_numpy(), np.ones(len(inputs)))]
+
+    for start in (np.zeros(3), np.array([-15.0, 15.0, 9.0])):
+        for parts in (1, 7):
+            w = newton(rows.repartition(parts), examples, [start], 1.0)[0]
+            slope = x.T @ (1 / (1 + np.exp(-x @ w)) - y) + w
+            assert np.abs(slope).max() < 0.05
+
+
+def test_views_teach_each_other_only_what_they_are_sure_of():
+    views = tuple(View(np.zeros(1), np.ones(1), np.array([1.0, 0.0])) for _ in range(2))
+    inputs = (np.array([[5.0], [1.0], [-5.0], [5.0]]), np.array([[1.0], [-5.0], [1.0], [-5.0]]))
+    content, metadata = taught(np.array([-1, -1, -1, 1]), inputs, [Lesson(views, (4.0, 4.0))])
+    assert content.tolist() == [-1, 0, -1, 1] and metadata.tolist() == [1, -1, 0, 1]
+
+
 def test_mixing_follows_the_weights_and_repeats_itself(spark, odd, empty):
     rows = [(i, "text" * 5, "a" if i % 10 else "b") for i in range(6000)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
