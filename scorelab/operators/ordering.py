@@ -21,7 +21,7 @@ so both branches must see the same stored block of every row.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -54,6 +54,31 @@ def running_totals(
     ``order`` must be a total order within each group (aggregate ties first), otherwise
     tied rows get an arbitrary split of the sum.
     """
+    return _running(df, group_cols, order, values, prefix, F.sum, lambda a, b: F.coalesce(a, F.lit(0)) + b)
+
+
+def running_largest(
+    df: DataFrame,
+    group_cols: Sequence[str],
+    order: Sequence[Column],
+    values: Sequence[str],
+    prefix: str = "top_",
+) -> DataFrame:
+    """Like :func:`running_totals` with the largest value so far in place of the sum. Nulls are
+    passed over; structs compare by their fields in order."""
+    return _running(df, group_cols, order, values, prefix, F.max, F.greatest)
+
+
+def _running(
+    df: DataFrame,
+    group_cols: Sequence[str],
+    order: Sequence[Column],
+    values: Sequence[str],
+    prefix: str,
+    fold: Callable[[str], Column],
+    add: Callable[[Column, Column], Column],
+) -> DataFrame:
+    """Folds of all rows so far: ``add`` joins the fold of earlier blocks to that of the own."""
     group_cols = list(group_cols)
     sort_exprs = [F.col(g).asc_nulls_first() for g in group_cols] + list(order)
     work_root(df.sparkSession)
@@ -66,10 +91,10 @@ def running_totals(
         Window.unboundedPreceding, Window.currentRow
     )
     local = ranged.select(
-        "*", *[F.sum(v).over(block).alias(f"_local_{v}") for v in values]
+        "*", *[fold(v).over(block).alias(f"_local_{v}") for v in values]
     )
     totals = ranged.groupBy(_PART, *group_cols).agg(
-        *[F.sum(v).alias(f"_total_{v}") for v in values]
+        *[fold(v).alias(f"_total_{v}") for v in values]
     )
     # The block-totals table has one row per (block, group): at most partitions x groups
     # rows, so windows over it are cheap even when there is a single group.
@@ -80,16 +105,13 @@ def running_totals(
     offsets = totals.select(
         _PART,
         *group_cols,
-        *[
-            F.coalesce(F.sum(f"_total_{v}").over(earlier), F.lit(0)).alias(f"_offset_{v}")
-            for v in values
-        ],
-        *[F.sum(f"_total_{v}").over(whole).alias(f"_grand_{v}") for v in values],
+        *[fold(f"_total_{v}").over(earlier).alias(f"_offset_{v}") for v in values],
+        *[fold(f"_total_{v}").over(whole).alias(f"_grand_{v}") for v in values],
     )
     joined = _null_safe_join(local, offsets, [_PART, *group_cols])
     return joined.select(
         *df.columns,
-        *[(F.col(f"_offset_{v}") + F.col(f"_local_{v}")).alias(prefix + v) for v in values],
+        *[add(F.col(f"_offset_{v}"), F.col(f"_local_{v}")).alias(prefix + v) for v in values],
         *[F.col(f"_grand_{v}").alias(f"total_{v}") for v in values],
     )
 

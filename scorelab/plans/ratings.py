@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 
 from scorelab import schemas
 from scorelab.functions.time import hours_between, utc_date, utc_month
+from scorelab.operators.as_of import totals_before
+from scorelab.operators.classify import materialise
 from scorelab.operators.split import keyed_split
 from scorelab.session import fresh_dir, read_table
 from scorelab.sources.catalog import distinct_films, with_genre_tokens
@@ -162,6 +164,56 @@ def ratings_keyed_split(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+# ---- what was known when a rating was given ---------------------------------------------------
+
+
+def known_history(events: DataFrame, sides: dict[str, list[str]]) -> DataFrame:
+    """Each of the valid ``events`` with the ratings that had arrived before it was given.
+
+    ``sides`` maps a name to the columns that an earlier rating must share; each adds
+    ``<name>_ratings``, their number, and ``<name>_mean``, null where there are none. Late events
+    count from their arrival on, so a model trained on these columns sees nothing of the future.
+    """
+    rows = events.select("viewer_id", "film_id", "rated_at", "rating")
+    told = events.select("viewer_id", "film_id", "ingested_at", "rating", F.lit(1).cast("long").alias("one"))
+    for name, keys in sides.items():
+        sums = {f"{name}_ratings": "one", f"{name}_sum": "rating"}
+        rows = totals_before(rows, told, keys, "rated_at", "ingested_at", sums)
+        mean = F.try_divide(f"{name}_sum", f"{name}_ratings")
+        rows = rows.withColumn(f"{name}_mean", mean).drop(f"{name}_sum")
+    return rows
+
+
+def rating_known_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Number and mean of the film's and the viewer's earlier ratings, as known at each rating."""
+    return known_history(materialise(valid_events(_raw(spark, data_dir))), {"film": ["film_id"], "viewer": ["viewer_id"]})
+
+
+def forecast_errors(events: DataFrame, weight: float = 5.0) -> DataFrame:
+    """Per UTC year: ``events``, ``rmse`` of a forecast from what was known at each rating, and
+    ``mean_rmse``, that of the mean of all ratings known.
+
+    The forecast is that mean, plus how far the film's and the viewer's means lie from it, both
+    drawn in as if ``weight`` further ratings had been average. Ratings given before any other
+    had arrived have no forecast and don't count.
+    """
+    known = known_history(events, {"all": [], "film": ["film_id"], "viewer": ["viewer_id"]}).where("all_ratings > 0")
+    forecast = F.col("all_mean")
+    for side in ("film", "viewer"):
+        n = F.col(f"{side}_ratings")
+        forecast += F.coalesce((F.col(f"{side}_mean") - F.col("all_mean")) * n / (n + weight), F.lit(0.0))
+    error = lambda guess: F.sqrt(F.avg(F.pow(guess - F.col("rating"), F.lit(2))))
+    return known.groupBy(F.year(utc_date(F.col("rated_at"))).alias("year")).agg(
+        F.count(F.lit(1)).alias("events"), error(forecast).alias("rmse"), error(F.col("all_mean")).alias("mean_rmse")
+    )
+
+
+def rating_forecast_errors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Error per year of a forecast from the film's and the viewer's known means: the mark that a
+    trained recommender has to beat."""
+    return forecast_errors(materialise(valid_events(_raw(spark, data_dir))))
+
+
 # ---- the same results stated in SQL (DuckDB, tables as views under their names) -------------
 
 # Distinct valid events: a film, and a half-star rating from 0.5 to 5.0.
@@ -252,3 +304,18 @@ numbered AS (SELECT *, sum(begins) OVER (PARTITION BY viewer_id ORDER BY rated_a
 SELECT viewer_id, min(rated_at) AS started_at, max(rated_at) AS ended_at, count(*) AS events
 FROM numbered GROUP BY viewer_id, period
 """
+
+KNOWN_HISTORY_SQL = _VALID_EVENTS + """,
+numbered AS (SELECT *, row_number() OVER () AS id FROM events),
+film AS (
+  SELECT a.id, count(*) AS n, avg(b.rating) AS mean FROM numbered a
+  JOIN numbered b ON a.film_id = b.film_id AND b.ingested_at < a.rated_at GROUP BY a.id
+),
+viewer AS (
+  SELECT a.id, count(*) AS n, avg(b.rating) AS mean FROM numbered a
+  JOIN numbered b ON a.viewer_id = b.viewer_id AND b.ingested_at < a.rated_at GROUP BY a.id
+)
+SELECT viewer_id, film_id, rated_at, rating, coalesce(f.n, 0) AS film_ratings, f.mean AS film_mean,
+       coalesce(v.n, 0) AS viewer_ratings, v.mean AS viewer_mean
+FROM numbered LEFT JOIN film f USING (id) LEFT JOIN viewer v USING (id)
+"""

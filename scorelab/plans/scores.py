@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from scorelab.functions.time import utc_month
 from scorelab.operators import curves
+from scorelab.operators.as_of import latest_before
 from scorelab.operators.calibration import calibrated_values, monotone_fit
 from scorelab.operators.classify import materialise
 from scorelab.operators.ordering import running_totals
@@ -261,6 +262,33 @@ def model_auc_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     return compare_models(_labelled(spark, data_dir))
 
 
+def changes_between_scorings(scores: DataFrame, threshold: float = 0.5) -> DataFrame:
+    """How a subject's score moves from one scoring to the next, per earlier and later model.
+
+    ``scores`` has score_id, model, subject_id, scored_at and a known score. A score is compared
+    with the subject's latest earlier one, whichever model gave it; of several at one time, that
+    with the largest score_id. ``decisions_changed`` counts those that cross ``threshold``.
+    """
+    told = scores.select("subject_id", "scored_at", "score_id", "model", "score")
+    pairs = latest_before(scores, told, ["subject_id"], "scored_at", "scored_at", "before").where("before is not null")
+    change = F.col("score") - F.col("before.score")
+    days = (F.unix_micros("scored_at") - F.unix_micros("before.scored_at")) / 86_400_000_000
+    crossed = curves.decide("score", threshold) != curves.decide("before.score", threshold)
+    return pairs.groupBy(F.col("before.model").alias("earlier_model"), "model").agg(
+        F.count(F.lit(1)).alias("pairs"),
+        F.avg(days).alias("mean_days"),
+        F.avg(change).alias("mean_change"),
+        F.avg(F.abs(change)).alias("mean_abs_change"),
+        F.count_if(crossed).alias("decisions_changed"),
+    )
+
+
+def score_changes_between_scorings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How scores move when a subject is scored again, by the same model or by another."""
+    known = read_table(spark, data_dir, "score_log").where(F.col("score").isNotNull())
+    return changes_between_scorings(clean_scores(known).select("score_id", "model", "subject_id", "scored_at", "score"))
+
+
 # ---- the same results stated in SQL (DuckDB, tables as views under their names) -------------
 
 # One row per score_id with the normalised model name; the shared start of every query.
@@ -426,3 +454,17 @@ SELECT model_a, model_b, auc_a, auc_b, auc_a - auc_b AS difference, se,
        auc_a - auc_b - 1.96 * se AS low, auc_a - auc_b + 1.96 * se AS high
 FROM pairs JOIN errors USING (model_a, model_b)
 """
+
+CHANGES_BETWEEN_SCORINGS_SQL = _CLEAN_SCORES + """,
+known AS (SELECT * FROM clean WHERE score IS NOT NULL),
+pairs AS (
+  SELECT a.score_id, any_value(a.model) AS model, any_value(a.score) AS score, any_value(a.scored_at) AS scored_at,
+         arg_max({'model': b.model, 'score': b.score, 'at': b.scored_at}, (b.scored_at, b.score_id)) AS before
+  FROM known a JOIN known b ON a.subject_id = b.subject_id AND b.scored_at < a.scored_at GROUP BY a.score_id
+)
+SELECT before.model AS earlier_model, model, count(*) AS pairs,
+       avg((epoch_us(scored_at) - epoch_us(before.at)) / 86400000000.0) AS mean_days,
+       avg(score - before.score) AS mean_change, avg(abs(score - before.score)) AS mean_abs_change,
+       count(*) FILTER (WHERE (score >= 0.5) <> (before.score >= 0.5)) AS decisions_changed
+FROM pairs GROUP BY 1, 2
+"""

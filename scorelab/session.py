@@ -8,6 +8,7 @@ shared by every executor, unlike a machine-local temporary folder.
 from __future__ import annotations
 
 import uuid
+from urllib.parse import urlsplit
 
 from pyspark.sql import SparkSession
 
@@ -35,6 +36,18 @@ def fresh_dir(spark: SparkSession, name: str) -> str:
     return f"{work_root(spark)}/scorelab/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def fresh_uri(spark: SparkSession, name: str) -> str:
+    """Like :func:`fresh_dir`, with scheme and host, for libraries that take a bare path for a
+    local one. Where the work root names no scheme, it is that of a small table written there."""
+    folder = fresh_dir(spark, name)
+    if "://" in folder:
+        return folder
+    probe = fresh_dir(spark, "probe")
+    spark.range(1).coalesce(1).write.parquet(probe)
+    store = urlsplit(spark.read.parquet(probe).inputFiles()[0])
+    return f"{store.scheme}://{store.netloc}{folder.removeprefix(f'{store.scheme}:')}"
+
+
 def table_path(data_dir: str, table: str) -> str:
     """Path of a Parquet table named ``table`` inside ``data_dir``."""
     return f"{data_dir.rstrip('/')}/{table}.parquet"
