@@ -30,7 +30,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scorelab.llm.staging import staged
-from scorelab.session import fresh_dir
+from scorelab.session import fresh_uri
 
 BLOCK_LINES = 1000
 LEAST_SHARED_BYTES = 100
@@ -210,19 +210,19 @@ def _captures(store: fs.FileSystem, root: str, row: dict, lines: list[list]) ->
     """Read the records of index lines, each by its range."""
     from hashlib import sha256
 
-    number = lambda value: int(value[len("<urn:page:") : -1] or -1) if value else None
+    number = lambda value: int(value[len("<urn:page:") : -1]) if value and value != "<urn:page:>" else None
     found = []
     with store.open_input_file(f"{root}/{row['archive']}") as f:
         for _, url, at, size in lines:
             record = parse_record(f.read_at(size, at))
             headers, kind = record["headers"], record["headers"]["warc-type"]
-            page = number(headers["warc-record-id"])
             if kind == "revisit":
                 length = int(record["http"]["content-length"])
                 digest = headers["warc-payload-digest"].partition(":")[2]
             else:
                 length, digest = len(record["payload"]), sha256(record["payload"]).hexdigest()
-            found.append((None if page == -1 else page, url, length, digest, kind, number(headers.get("warc-refers-to"))))
+            page, first = (number(headers.get(name)) for name in ("warc-record-id", "warc-refers-to"))
+            found.append((page, url, length, digest, kind, first))
     kinds = [pa.int64(), pa.string(), pa.int64(), pa.string(), pa.string(), pa.int64()]
     columns = list(zip(*found)) or [()] * 6
     names = ["page_id", "url", "payload_bytes", "payload_digest", "record_type", "refers_to"]
@@ -252,5 +252,5 @@ def archive_pages(pages: DataFrame, when: str = "1970-01-01T00:00:00Z") -> Captu
     ready = joined.select("page_id", "url", "payload", "digest", refers.alias("refers_to"), url_key(F.col("url")).alias("key"))
     order = ["key", "page_id"]
     ready = ready.repartitionByRange(*order).sortWithinPartitions(*order)
-    folder = fresh_dir(spark, "archives")
+    folder = fresh_uri(spark, "archives")
     return CaptureStore(folder, staged(ready.mapInArrow(_writer(folder, when), _ARCHIVES), "archive_list"))

@@ -1,10 +1,10 @@
 """Toxicity scores from a weighted lexicon matched by an Aho-Corasick automaton.
 
-Texts are folded first: look-alike letters of other alphabets and digits or signs that
-stand for letters become plain letters. The lexicon holds stems and whole words. A
-start-up list of common insults is weighted, and extended with further stems, from
-labelled documents. Phrases in which a listed word is harmless cancel its match. The
-weights found, divided by the text's length, become a probability through a logistic
+Texts are folded first: accented, full-width and mathematical letters, look-alike letters of
+other alphabets and digits or signs that stand for letters become plain letters. The lexicon
+holds stems and whole words. A start-up list of common insults is weighted, and extended with
+further stems, from labelled documents. Phrases in which a listed word is harmless cancel its
+match. The weights found, divided by the text's length, become a probability through a logistic
 curve fitted on labelled documents that did not shape the lexicon.
 """
 
@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import math
 import re
+import unicodedata
 from bisect import bisect_left
 from collections import Counter
 from collections.abc import Iterable, Iterator
@@ -46,11 +47,14 @@ SIGNS = {"@": "a", "$": "s", "!": "i", "|": "l", "€": "e"}
 _FOLD = str.maketrans({**LOOKALIKES, **DIGITS, "​": "", "‍": "", "­": ""})
 _SIGN = re.compile(r"(?<=[^\W\d_])[@$!|€](?=[^\W\d_])")
 _GAP = re.compile(r"[\W_]+")
+_ACCENTS = re.compile("[\u0300-\u036f]+")
 
 
 def fold(text: str) -> str:
     """The text's words in lower case and plain letters, with one space before and after
     each. Signs count as letters only between letters."""
+    if not text.isascii():
+        text = _ACCENTS.sub("", unicodedata.normalize("NFKD", text))
     text = text.lower().translate(_FOLD)
     text = _SIGN.sub(lambda m: SIGNS[m[0]], text)
     return f" {_GAP.sub(' ', text).strip()} "

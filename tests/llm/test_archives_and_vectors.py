@@ -18,6 +18,7 @@ def test_archives_return_every_page_and_find_urls(spark):
     rows = [
         (5, "https://a.example.org/x?q=1#top", shared), (3, "http://b.example.org/", shared), (9, None, None),
         (7, "no url\r\n at all", "short"), (8, "http://A.example.org:80/x?q=1", "short"), (None, "http://c.org/", shared),
+        (-1, "http://d.org/", "below zero"),
     ]
     pages = spark.createDataFrame(rows, "page_id long, url string, html string")
     store = archive_pages(pages)

@@ -158,6 +158,7 @@ def test_toxicity_folds_spares_and_normalises(spark, odd, empty):
     lexicon = Lexicon({f" {w}": 4.0 for w in INSULTS})
     automaton = lexicon.automaton()
     assert fold("An 1D10T, а m@ron!!") == " an idiot a maron "
+    assert fold("ｉｄｉｏｔ ÍDÏÖT 𝐢𝐝𝐢𝐨𝐭 Übung") == " idiot idiot idiot ubung "
     assert density("you 1d10t", automaton) > density("you idiot " + "word " * 50, automaton) > 0
     assert density("the trash can", automaton) == 0 == density(None, automaton)
     scores = score_toxicity(odd, lexicon)
