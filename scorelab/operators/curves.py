@@ -62,14 +62,18 @@ def roc_curve(counts: DataFrame, group_cols: Sequence[str]) -> DataFrame:
     """One (threshold, fpr, tpr) point per group and distinct score, plus a starting point
     with a null threshold at (0, 0). fpr is null when the group has no negatives, tpr when
     it has no positives."""
-    tc = threshold_counts(counts, group_cols)
+    return roc_from_threshold_counts(threshold_counts(counts, group_cols), class_totals(counts, group_cols), group_cols)
+
+
+def roc_from_threshold_counts(tc: DataFrame, totals: DataFrame, group_cols: Sequence[str]) -> DataFrame:
+    """``roc_curve`` from the outputs of ``threshold_counts`` and ``class_totals``."""
     points = tc.select(
         *group_cols,
         F.col("threshold").cast("double").alias("threshold"),
         F.try_divide(F.col("fp").cast("double"), F.col("neg_total")).alias("fpr"),
         F.try_divide(F.col("tp").cast("double"), F.col("pos_total")).alias("tpr"),
     )
-    start = class_totals(counts, group_cols).select(
+    start = totals.select(
         *group_cols,
         F.lit(None).cast("double").alias("threshold"),
         F.try_divide(F.lit(0.0), F.col("neg_total")).alias("fpr"),

@@ -147,19 +147,19 @@ def evaluate_cancer_risk(spark: SparkSession, lines: DataFrame, out_dir: str) ->
     ``out_dir`` and trains from the written samples.
 
     Both sides' curves come from one pass of running totals grouped by side; the AUCs and
-    the training F1 curve are read off the same threshold counts. The three one-row
+    the training ROC and F1 curves are read off the same threshold counts. The three one-row
     results are stacked and folded into one row by an aggregate.
     """
     samples, _ = ingest_cell_samples(spark, lines, out_dir)
     run = fit_cancer_model(samples)
     write_table(classify.logreg_loss_history(spark, run.model), f"{out_dir}/loss_history")
-    write_table(training_roc(run), f"{out_dir}/training_roc")
-    counts = curves.score_counts(run.scored, ["side"], "label", "probability")
-    tc = curves.threshold_counts(counts, ["side"])
-    auc = curves.auc_from_threshold_counts(tc, ["side"])
-    train_f1 = curves.f_measure_from_threshold_counts(tc.where(F.col("side") == "train"), [])
-    best = curves.best_threshold(train_f1, [])
     is_train = F.col("side") == "train"
+    counts = classify.materialise(curves.score_counts(run.scored, ["side"], "label", "probability"))
+    tc = classify.materialise(curves.threshold_counts(counts, ["side"]))
+    roc = curves.roc_from_threshold_counts(tc.where(is_train), curves.class_totals(counts.where(is_train), []), [])
+    write_table(roc.select("threshold", "fpr", "tpr"), f"{out_dir}/training_roc")
+    auc = curves.auc_from_threshold_counts(tc, ["side"])
+    best = curves.best_threshold(curves.f_measure_from_threshold_counts(tc.where(is_train), []), [])
     nothing = F.lit(None)
     parts = [
         run.scored.select(

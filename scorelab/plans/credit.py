@@ -9,10 +9,12 @@ fitted and judged by exact held-out AUC.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from functools import reduce
 from itertools import product
 
+from pyspark import inheritable_thread_target
 from pyspark.ml.classification import RandomForestClassificationModel
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, SparkSession
@@ -203,6 +205,7 @@ def credit_forest_nodes(spark: SparkSession, data_dir: str) -> DataFrame:
 TUNING_TREES = [20, 40]
 TUNING_DEPTHS = [3, 6]
 FOLDS = 3
+FITS_AT_ONCE = 4
 
 
 def tune_forest(
@@ -216,17 +219,20 @@ def tune_forest(
     """
     train = rows.where(F.col("side") == "train").withColumn("fold", F.col("bucket") % folds)
     with classify.persisted(train.select("label", "features", "fold")) as train:
-        judged = []
-        for n, depth in product(trees, depths):
-            for fold in range(folds):
-                model = classify.forest_fit(
-                    train.where(F.col("fold") != fold), trees=n, depth=depth, seed=schemas.SPLIT_SEED
-                )
-                scored = classify.forest_score(model, train.where(F.col("fold") == fold))
-                judged.append(scored.select(
-                    F.lit(n).alias("trees"), F.lit(depth).alias("depth"), "fold", "label",
-                    F.col("probability1").alias("score"),
-                ))
+
+        def judge(case: tuple[tuple[int, int], int]) -> DataFrame:
+            (n, depth), fold = case
+            model = classify.forest_fit(train.where(F.col("fold") != fold), trees=n, depth=depth, seed=schemas.SPLIT_SEED)
+            scored = classify.forest_score(model, train.where(F.col("fold") == fold))
+            return scored.select(
+                F.lit(n).alias("trees"), F.lit(depth).alias("depth"), "fold", "label", F.col("probability1").alias("score")
+            )
+
+        # Fits wait for their own small jobs much of the time, so some run side by side.
+        train.count()
+        with ThreadPoolExecutor(FITS_AT_ONCE) as pool:
+            cases = product(product(trees, depths), range(folds))
+            judged = list(pool.map(inheritable_thread_target(train.sparkSession)(judge), cases))
         setting = ["trees", "depth"]
         areas = curves.area_under_roc(
             curves.score_counts(reduce(DataFrame.unionByName, judged), [*setting, "fold"]), [*setting, "fold"]
