@@ -112,6 +112,13 @@ def test_near_duplicates_match_all_pairs(spark, odd, empty):
     assert near_duplicate_groups(empty).count() == 0
 
 
+def test_near_duplicate_joins_never_copy_a_table_to_every_task(spark):
+    docs = spark.range(50).selectExpr("id doc_id", "concat('the same six words in document ', id % 25) text")
+    groups = near_duplicate_groups(docs)
+    assert groups.where("doc_id <> component_id").count() == 25
+    assert "Broadcast" not in groups._jdf.queryExecution().executedPlan().toString()
+
+
 def test_exchange_separates_word_groups():
     table = np.zeros((ENDINGS + 9, ENDINGS + 9))
     for a, b in itertools.product(range(1, 9), repeat=2):
