@@ -18,7 +18,7 @@ from scorelab.llm.jobs import from_file
 from scorelab.llm.mixing import mix_sources
 from scorelab.llm.near_duplicates import near_duplicate_groups
 from scorelab.llm.resharding import plan_resharding
-from scorelab.llm.staging import staged
+from scorelab.llm.staging import by_shuffle, staged
 from scorelab.session import fresh_dir, read_table
 
 
@@ -46,7 +46,7 @@ def keep_one_of_each(spark: SparkSession, docs: DataFrame, data_dir: str) -> Dat
     rows = told_apart(docs)
     groups = near_duplicate_groups(rows.select(F.col("_key").alias("doc_id"), "text"))
     surplus = groups.where("doc_id <> component_id").select(F.col("doc_id").alias("_key"))
-    return rows.join(surplus, "_key", "left_anti").select(*docs.columns)
+    return rows.join(by_shuffle(surplus), "_key", "left_anti").select(*docs.columns)
 
 
 def cut_test_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
