@@ -75,13 +75,24 @@ def late_arrival_report(spark: SparkSession, data_dir: str, late_hours: float =
     )
 
 
+# Films whose sketches of viewers, some 13 KB each, one task holds.
+FILMS_PER_TASK = 4_000
+
+
+def approx_viewers(events: DataFrame, films_per_task: int = FILMS_PER_TASK) -> DataFrame:
+    """``approx_viewers`` per film. Each film's events meet in one task before they are counted, as
+    otherwise every task would hold a sketch for nearly every film."""
+    events = events.where(F.col("film_id").isNotNull()).select("film_id", "viewer_id")
+    films = events.agg(F.approx_count_distinct("film_id")).first()[0]
+    return events.repartition(films // films_per_task + 1, "film_id").groupBy("film_id").agg(
+        F.approx_count_distinct("viewer_id", 0.01).cast("bigint").alias("approx_viewers")
+    )
+
+
 def distinct_viewers_per_film_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct viewers per film over all events naming a film (HyperLogLog++,
     relative standard error 1%)."""
-    raw = _raw(spark, data_dir).where(F.col("film_id").isNotNull())
-    return raw.groupBy("film_id").agg(
-        F.approx_count_distinct("viewer_id", 0.01).cast("bigint").alias("approx_viewers")
-    )
+    return approx_viewers(_raw(spark, data_dir))
 
 
 def film_rating_median_approx(spark: SparkSession, data_dir: str) -> DataFrame:
