@@ -38,7 +38,16 @@ class EventStore:
 
     def merge(self, events: DataFrame, batch_id: int) -> None:
         """Take in one batch and bring the tables up to date. Repeating a batch changes nothing."""
+        self.add(events, batch_id)
+        self.refresh()
+
+    def add(self, events: DataFrame, batch_id: int) -> None:
+        """Take in one batch and leave the tables as they are until :meth:`refresh`. When many
+        batches follow each other, the tables so read all events once and not once a batch."""
         write_table(events.select(*self._events.names), f"{self.root}/events/{BATCH}={batch_id}")
+
+    def refresh(self) -> None:
+        """Bring the tables up to date with all batches."""
         for name, make in self.tables.items():
             write_table(make(self.events()), f"{self.root}/{name}")
 

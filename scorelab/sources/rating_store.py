@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 from scorelab.functions.time import utc_hour
 from scorelab.operators.periods import active_periods
 from scorelab.sources.event_store import EventStore
-from scorelab.sources.ratings import current_ratings, valid_events
+from scorelab.sources.ratings import current_ratings, is_valid_event, valid_events
 
 RATING_EVENT_SCHEMA = T.StructType(
     [
@@ -53,7 +53,17 @@ class RatingStore:
 
     def merge(self, raw_batch: DataFrame, batch_id: int) -> None:
         """Merge a batch of raw rating events (invalid ones are ignored)."""
-        self.store.merge(valid_events(raw_batch), batch_id)
+        self.add(raw_batch, batch_id)
+        self.refresh()
+
+    def add(self, raw_batch: DataFrame, batch_id: int) -> None:
+        """Take in a batch of raw rating events; the tables follow with :meth:`refresh`. Repeated
+        deliveries stay until then, as they may lie in different batches anyway."""
+        self.store.add(raw_batch.where(is_valid_event()), batch_id)
+
+    def refresh(self) -> None:
+        """Bring the tables up to date with all batches."""
+        self.store.refresh()
 
     def current_ratings(self) -> DataFrame:
         """(viewer_id, film_id, rating, rated_at, ingested_at, n_events)."""

@@ -28,14 +28,15 @@ def run_rating_stream(
     tables: Sequence[str] = tuple(TABLES),
 ) -> RatingStore:
     """Consume every file currently under ``source`` into the ``tables`` at ``store_root`` and
-    stop; a later call with the same ``checkpoint`` resumes where this one stopped."""
+    stop; the tables are made once, after the last file. A later call with the same ``checkpoint`` resumes where this one stopped."""
     store = RatingStore(spark, store_root, tables)
     query = (
         rating_event_stream(spark, source, max_files_per_trigger)
-        .writeStream.foreachBatch(lambda batch, batch_id: store.merge(batch, batch_id))
+        .writeStream.foreachBatch(lambda batch, batch_id: store.add(batch, batch_id))
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
     )
     query.awaitTermination()
+    store.refresh()
     return store

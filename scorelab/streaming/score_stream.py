@@ -41,7 +41,12 @@ class ScoreStore:
 
     def merge(self, raw_batch: DataFrame, batch_id: int) -> None:
         """Merge a batch of raw scores (those without label or score are left out)."""
-        self.store.merge(labelled_scores(raw_batch), batch_id)
+        self.add(raw_batch, batch_id)
+        self.store.refresh()
+
+    def add(self, raw_batch: DataFrame, batch_id: int) -> None:
+        """Take in a batch of raw scores; the daily figures follow when the store is refreshed."""
+        self.store.add(labelled_scores(raw_batch), batch_id)
 
     def daily_auc(self) -> DataFrame:
         """(model, scored_date, positives, negatives, auc) of all batches merged so far."""
@@ -65,10 +70,11 @@ def run_score_stream(
     store = ScoreStore(spark, store_root)
     query = (
         score_log_stream(spark, source, max_files_per_trigger)
-        .writeStream.foreachBatch(lambda batch, batch_id: store.merge(batch, batch_id))
+        .writeStream.foreachBatch(lambda batch, batch_id: store.add(batch, batch_id))
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
     )
     query.awaitTermination()
+    store.store.refresh()
     return store
