@@ -103,3 +103,10 @@ def test_binned_auc_close_to_exact(spark, sf01):
         assert (b.auc is None) == (e.auc is None)
         if e.auc is not None:
             assert abs(b.auc - e.auc) <= 0.005
+
+
+def test_viewers_are_counted_with_few_films_in_a_task(spark):
+    events = spark.range(600).selectExpr("id % 40 film_id", "id % 120 viewer_id")
+    counted = ratings.approx_viewers(events, films_per_task=5)
+    assert counted.rdd.getNumPartitions() >= 7
+    assert {(r.film_id, r.approx_viewers) for r in counted.collect()} == {(f, 3) for f in range(40)}
