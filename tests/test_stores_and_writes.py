@@ -7,6 +7,7 @@ import glob
 
 from pyspark.sql import functions as F
 
+from scorelab.sources.event_store import EventStore
 from scorelab.sources.rating_store import RATING_EVENT_SCHEMA, RatingStore
 from scorelab.sources.sinks import write_table
 from scorelab.streaming.rating_stream import run_rating_stream
@@ -65,6 +66,18 @@ def test_stream_updates_stored_tables_over_a_restart(spark, tmp_path):
     assert {r.n_events for r in store.current_ratings().where("viewer_id = 3").collect()} == {1}
 
 
+def test_stream_makes_its_tables_once_however_many_files_wait(spark, tmp_path, monkeypatch):
+    made = []
+    refresh = EventStore.refresh
+    monkeypatch.setattr(EventStore, "refresh", lambda store: (made.append(store), refresh(store)))
+    for n in range(3):
+        at = dt.datetime(2024, 5, 1, n)
+        spark.createDataFrame([(n, 7, 3.0, at, at, "web")], RATING_EVENT_SCHEMA).coalesce(1).write.parquet(f"{tmp_path}/in/{n}")
+    places = f"{tmp_path}/in/*/*.parquet", f"{tmp_path}/store", f"{tmp_path}/checkpoint"
+    store = run_rating_stream(spark, *places, max_files_per_trigger=1, tables=["current_ratings"])
+    assert store.current_ratings().count() == 3 and len(made) == 1
+
+
 def test_daily_auc_is_stored(spark, tmp_path):
     rows = [(i, " Risk", i, dt.datetime(2024, 5, 1, 3), float(i % 2), i % 2 * 0.5 + i / 100) for i in range(8)]
     places = f"{tmp_path}/in/*/*.parquet", f"{tmp_path}/store", f"{tmp_path}/checkpoint"
