@@ -178,6 +178,15 @@ def ratings_keyed_split(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---- what was known when a rating was given ---------------------------------------------------
 
 
+def with_history(rows: DataFrame, events: DataFrame, name: str, keys: list[str]) -> DataFrame:
+    """``rows`` with ``<name>_ratings`` and ``<name>_mean`` of the ``events`` that share ``keys`` and
+    had arrived before ``rated_at``."""
+    told = events.select(*keys, "ingested_at", "rating", F.lit(1).cast("long").alias("one"))
+    sums = {f"{name}_ratings": "one", f"{name}_sum": "rating"}
+    rows = totals_before(rows, told, keys, "rated_at", "ingested_at", sums)
+    return rows.withColumn(f"{name}_mean", F.try_divide(f"{name}_sum", f"{name}_ratings")).drop(f"{name}_sum")
+
+
 def known_history(events: DataFrame, sides: dict[str, list[str]]) -> DataFrame:
     """Each of the valid ``events`` with the ratings that had arrived before it was given.
 
@@ -186,12 +195,8 @@ def known_history(events: DataFrame, sides: dict[str, list[str]]) -> DataFrame:
     count from their arrival on, so a model trained on these columns sees nothing of the future.
     """
     rows = events.select("viewer_id", "film_id", "rated_at", "rating")
-    told = events.select("viewer_id", "film_id", "ingested_at", "rating", F.lit(1).cast("long").alias("one"))
     for name, keys in sides.items():
-        sums = {f"{name}_ratings": "one", f"{name}_sum": "rating"}
-        rows = totals_before(rows, told, keys, "rated_at", "ingested_at", sums)
-        mean = F.try_divide(f"{name}_sum", f"{name}_ratings")
-        rows = rows.withColumn(f"{name}_mean", mean).drop(f"{name}_sum")
+        rows = with_history(rows, events, name, keys)
     return rows
 
 
@@ -208,14 +213,17 @@ def forecast_errors(events: DataFrame, weight: float = 5.0) -> DataFrame:
     drawn in as if ``weight`` further ratings had been average. Ratings given before any other
     had arrived have no forecast and don't count.
     """
-    known = known_history(events, {"all": [], "film": ["film_id"], "viewer": ["viewer_id"]}).where("all_ratings > 0")
-    forecast = F.col("all_mean")
+    known = with_history(events.select("viewer_id", "film_id", "rated_at", "rating"), events, "all", [])
+    known = known.where("all_ratings > 0").drop("all_ratings").withColumn("forecast", F.col("all_mean"))
     for side in ("film", "viewer"):
         n = F.col(f"{side}_ratings")
-        forecast += F.coalesce((F.col(f"{side}_mean") - F.col("all_mean")) * n / (n + weight), F.lit(0.0))
+        drawn_in = F.coalesce((F.col(f"{side}_mean") - F.col("all_mean")) * n / (n + weight), F.lit(0.0))
+        # What is settled goes, as each side sorts all rows anew.
+        known = with_history(known, events, side, [f"{side}_id"]).withColumn("forecast", F.col("forecast") + drawn_in)
+        known = known.drop(f"{side}_id", f"{side}_ratings", f"{side}_mean")
     error = lambda guess: F.sqrt(F.avg(F.pow(guess - F.col("rating"), F.lit(2))))
     return known.groupBy(F.year(utc_date(F.col("rated_at"))).alias("year")).agg(
-        F.count(F.lit(1)).alias("events"), error(forecast).alias("rmse"), error(F.col("all_mean")).alias("mean_rmse")
+        F.count(F.lit(1)).alias("events"), error(F.col("forecast")).alias("rmse"), error(F.col("all_mean")).alias("mean_rmse")
     )
 
 

@@ -32,6 +32,20 @@ def test_totals_before_each_row(tables):
     assert totals_before(asking, telling.limit(0), ["k"], "at", "since", {"total": "v"}).where("total = 0").count() == 900
 
 
+def test_busy_keys_are_cut_into_slices_of_time(spark, tables):
+    rows, told, asking, telling = tables
+    for slice_rows in (20, 200, 10_000):
+        found = totals_before(asking, telling, ["k"], "at", "since", {"total": "v"}, slice_rows)
+        got = {r.id: (r.k, r["at"], r.total) for r in found.collect()}
+        assert got == {i: (k, at, sum(v for _, v in earlier(told, k, at))) for i, k, at in rows}
+
+
+def test_totals_shuffle_all_rows_once(tables):
+    _, _, asking, telling = tables
+    found = totals_before(asking, telling, ["k"], "at", "since", {"total": "v"})
+    assert found._jdf.queryExecution().executedPlan().toString().count("Exchange ") == 1
+
+
 def test_latest_before_each_row(tables):
     rows, told, asking, telling = tables
     got = {r.id: r.latest and tuple(r.latest) for r in latest_before(asking, telling, ["k"], "at", "since").collect()}
