@@ -231,6 +231,8 @@ def duplicate_title_report(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---- what was known before a film's release ---------------------------------------------------
 
 ACTORS = ["actor_1_name", "actor_2_name", "actor_3_name"]
+# Films' sets of names that one task puts in order.
+SETS_PER_TASK = 500_000
 
 
 def track_record(films: DataFrame) -> DataFrame:
@@ -260,7 +262,9 @@ def track_record(films: DataFrame) -> DataFrame:
     )
     years = years.select("role", "names", "title_year", F.sum("n").over(before).alias("n"), F.sum("total").over(before).alias("total"))
     sign = F.when(F.size("names") == 2, -1).otherwise(1)
-    found = sets.join(years.where("n > 0"), ["role", "names", "title_year"]).groupBy("film_id").agg(*[
+    # By number of rows: names shrink so much in a shuffle that its bytes say little about memory.
+    tasks, key = sets.count() // SETS_PER_TASK + 1, ["role", "names", "title_year"]
+    found = sets.repartition(tasks, *key).join(years.where("n > 0").repartition(tasks, *key), key).groupBy("film_id").agg(*[
         F.sum(F.when(F.col("role") == role, sign * F.col(c))).alias(f"{role}_{c}") for role in ("director", "cast") for c in ("n", "total")
     ])
     return films.select("film_id").join(found, "film_id", "left").select("film_id", *[

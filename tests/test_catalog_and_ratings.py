@@ -4,13 +4,15 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import re
 import tempfile
 
 import pytest
 from pyspark.sql import functions as F
 
 from scorelab import schemas
-from scorelab.sources.catalog import clean_string, conform_columns, fill_numeric_nulls, scan_csv_inferred
+from scorelab.plans import films
+from scorelab.sources.catalog import catalog_films, clean_string, conform_columns, fill_numeric_nulls, scan_csv_inferred
 from scorelab.sources.rating_store import RatingStore
 from scorelab.sources.ratings import current_ratings, is_half_star, valid_events
 
@@ -106,3 +108,16 @@ def test_rating_quarantine_partitions_the_log(spark, sf01):
     bad = ratings.film_ratings_quarantine(spark, sf01)
     assert bad.where("reason IS NULL").count() == 0
     assert raw.where(~(F.col("film_id").isNotNull() & is_half_star(F.col("rating")))).count() == bad.count()
+
+
+def test_track_record_is_dealt_out_by_number_of_rows(spark, sf001, monkeypatch):
+    catalog = catalog_films(spark.read.parquet(f"{sf001}/film_catalog.parquet"))
+    # Means of the same scores, added up in another order.
+    rounded = lambda table: {tuple(x if x is None else round(x, 9) for x in r) for r in table.collect()}
+    want = rounded(films.track_record(catalog))
+    monkeypatch.setattr(films, "SETS_PER_TASK", 20)
+    found = films.track_record(catalog)
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    tasks = [int(n) for n in re.findall(r"hashpartitioning\(role#\d+, names#\d+, title_year#\d+, (\d+)\), REPARTITION_BY_NUM", plan)]
+    assert len(tasks) == 2 and min(tasks) > 8
+    assert rounded(found) == want
