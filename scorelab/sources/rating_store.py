@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -44,12 +44,17 @@ TABLES = {
 }
 
 
+def table_keys() -> dict[str, dict[str, Column]]:
+    """What tables group their events by."""
+    return {"active_periods": {"viewer_id": F.col("viewer_id")}}
+
+
 class RatingStore:
     """The tables of :data:`TABLES`, or those named, at ``root``."""
 
     def __init__(self, spark: SparkSession, root: str, tables: Sequence[str] = tuple(TABLES)):
         empty = valid_events(spark.createDataFrame([], RATING_EVENT_SCHEMA))
-        self.store = EventStore(spark, root, empty, {name: TABLES[name] for name in tables})
+        self.store = EventStore(spark, root, empty, {name: TABLES[name] for name in tables}, table_keys())
 
     def merge(self, raw_batch: DataFrame, batch_id: int) -> None:
         """Merge a batch of raw rating events (invalid ones are ignored)."""

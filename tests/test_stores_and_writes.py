@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import glob
 
+import pytest
 from pyspark.sql import functions as F
 
 from scorelab.sources.event_store import EventStore
@@ -78,6 +79,25 @@ def test_stream_makes_its_tables_once_however_many_files_wait(spark, tmp_path, m
     assert store.current_ratings().count() == 3 and len(made) == 1
 
 
+@pytest.mark.parametrize("table", ["active_periods"])
+def test_table_takes_one_shuffle_in_more_parts(spark, tmp_path, monkeypatch, capsys, table):
+    monkeypatch.setattr("scorelab.operators.parts.ROWS_IN_PART", 20)
+    # Made-up events: each viewer rates one film once, and all are delivered twice.
+    events = spark.range(400).selectExpr(
+        "id viewer_id", "id % 9 film_id", "3D rating", "timestamp_seconds(id * 3600) rated_at", "now() ingested_at", "'web' device"
+    )
+    events = spark.createDataFrame(events.collect(), RATING_EVENT_SCHEMA)
+    store = RatingStore(spark, f"{tmp_path}/s", [table])
+    for batch in range(2):
+        store.add(events, batch)
+    store.refresh()
+    stored = store.store.table(table)
+    assert stored.agg(F.sum("n_events" if table == "current_ratings" else "events")).first()[0] == 400
+    store.store.tables[table](store.store.events(store.store.keys[table])).explain()
+    plan = capsys.readouterr().out
+    assert plan.count("Exchange") == 1 and ", 40), REPARTITION" in plan  # the session's usual number is 8
+
+
 def test_daily_auc_is_stored(spark, tmp_path):
     rows = [(i, " Risk", i, dt.datetime(2024, 5, 1, 3), float(i % 2), i % 2 * 0.5 + i / 100) for i in range(8)]
     places = f"{tmp_path}/in/*/*.parquet", f"{tmp_path}/store", f"{tmp_path}/checkpoint"
