@@ -31,8 +31,8 @@ RATING_EVENT_SCHEMA = T.StructType(
 
 
 def hourly_counts(events: DataFrame) -> DataFrame:
-    """Valid events and their rating sum per film and UTC hour of rating."""
-    return events.groupBy("film_id", utc_hour(F.col("rated_at")).alias("hour_start")).agg(
+    """Valid events and their rating sum per film and ``hour_start``, the UTC hour of rating."""
+    return events.groupBy("film_id", "hour_start").agg(
         F.count(F.lit(1)).alias("events"), F.sum("rating").alias("rating_sum")
     )
 
@@ -45,8 +45,13 @@ TABLES = {
 
 
 def table_keys() -> dict[str, dict[str, Column]]:
-    """What tables group their events by."""
-    return {"active_periods": {"viewer_id": F.col("viewer_id")}}
+    """What each table groups its events by. Hours part the events of a film that everyone rates."""
+    viewer, film = ({name: F.col(name)} for name in ("viewer_id", "film_id"))
+    return {
+        "current_ratings": viewer | film,
+        "hourly_counts": film | {"hour_start": utc_hour(F.col("rated_at"))},
+        "active_periods": viewer,
+    }
 
 
 class RatingStore:

@@ -79,7 +79,7 @@ def test_stream_makes_its_tables_once_however_many_files_wait(spark, tmp_path, m
     assert store.current_ratings().count() == 3 and len(made) == 1
 
 
-@pytest.mark.parametrize("table", ["active_periods"])
+@pytest.mark.parametrize("table", ["active_periods", "hourly_counts", "current_ratings"])
 def test_table_takes_one_shuffle_in_more_parts(spark, tmp_path, monkeypatch, capsys, table):
     monkeypatch.setattr("scorelab.operators.parts.ROWS_IN_PART", 20)
     # Made-up events: each viewer rates one film once, and all are delivered twice.
